@@ -11,10 +11,9 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
 def strip_controls(c: Column) -> Column:
     """Remove leading and trailing characters U+0000 to U+0020 (spaces, tabs, newlines...)."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.trim(c, F.lit(CONTROL_AND_SPACE))
 
 
 def clean_value(c: Column) -> Column:
     """A published value: outer control characters and spaces removed, empty becomes null."""
-    stripped = strip_controls(c)
-    return F.when(stripped != "", stripped)
+    return F.nullif(strip_controls(c), F.lit(""))
