@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.audit import AUDIT_COLUMNS, audit_steps
+from feedloom.sinks.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +93,23 @@ class AuditLog:
         counts = {table_name: row_count} if table_name and row_count is not None else None
         try:
             rows = audit_steps(outcome, self.catalog, counts).drop("step_id")
-            audit = self.spark.table(self.table)
+            audit = read_table(self.spark, self.table)
             append_audit_rows(audit, rows).write.insertInto(self.table)
         except Exception as exc:  # logging must never stop the load
             log.warning("audit row for %s not logged: %s", description, exc)
+
+
+def append_audit_log(spark: SparkSession, table: str, rows: DataFrame, logged_at=None, enabled: bool = True) -> bool:
+    """Append audit rows to the audit table; returns whether they were logged.
+
+    ``enabled=False`` switches auditing off.  A failure to log is reported as a warning
+    and never raised, so it cannot stop the load being audited.
+    """
+    if not enabled:
+        return False
+    try:
+        append_audit_rows(read_table(spark, table), rows, logged_at).write.insertInto(table)
+        return True
+    except Exception as exc:  # logging must never stop the load
+        log.warning("audit rows not logged to %s: %s", table, exc)
+        return False

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom import layout
 from feedloom.session import cut_lineage
-from feedloom.sinks.tables import overwrite_table
+from feedloom.sinks.tables import overwrite_table, read_table
 
 
 def latest_per_key(rows: DataFrame, keys=layout.KEY_FIELDS, columns=layout.PUBLISHED_COLUMNS) -> DataFrame:
@@ -34,8 +34,8 @@ def upsert_current(spark: SparkSession, table: str, batch: DataFrame) -> DataFra
     replaced, so the write never reads the files it overwrites.
     """
     if spark.catalog.tableExists(table):
-        merged = merge_current(spark.table(table), batch)
+        merged = merge_current(read_table(spark, table), batch)
     else:
         merged = latest_per_key(batch.select(*layout.PUBLISHED_COLUMNS))
     overwrite_table(cut_lineage(merged), table)
-    return spark.table(table)
+    return read_table(spark, table)

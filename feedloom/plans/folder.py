@@ -14,7 +14,7 @@ from feedloom.plans.auditing import AuditLog, now
 from feedloom.plans.control import control_totals
 from feedloom.plans.detail import load_detail
 from feedloom.plans.publish import append_totals, publish_batch
-from feedloom.sinks.tables import append_rows, history_name
+from feedloom.sinks.tables import append_rows, history_name, read_table
 from feedloom.sources.landing import file_manifest
 
 
@@ -52,7 +52,7 @@ def load_landing_folder(
     batch = load_detail(files, lines, load_ts, target.folder, target.line_cap)
     publish_batch(spark, batch, target.staging, audit, target.history)
     append_totals(spark, control_totals(files, lines, load_ts, target.folder), target.totals, audit)
-    return spark.table(target.staging)
+    return read_table(spark, target.staging)
 
 
 def resume_load(
@@ -76,9 +76,9 @@ def resume_load(
     pending = pending_promotions(audit_rows).where(F.col("nom_tabla") == staging_table)
     if pending.isEmpty() or not spark.catalog.tableExists(target.staging):
         return load_landing_folder(spark, files, lines, target, load_ts, audit)
-    staged = spark.table(target.staging)
+    staged = read_table(spark, target.staging)
     batch_times = staged.select("fecha_carga").distinct()
-    history = spark.table(target.history)
+    history = read_table(spark, target.history)
     already = history.join(batch_times, "fecha_carga", "left_semi").limit(1).count() > 0
     if already:
         return staged.limit(0)
@@ -88,5 +88,5 @@ def resume_load(
     except Exception as exc:
         audit.step("history", target.history, started, exc, "1.0")
         raise LoadError("1.0", f"promotion to {target.history} failed: {exc}") from exc
-    audit.step("history", target.history, started, row_count=spark.table(target.history).count())
-    return spark.table(target.staging)
+    audit.step("history", target.history, started, row_count=read_table(spark, target.history).count())
+    return read_table(spark, target.staging)

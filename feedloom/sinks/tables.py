@@ -12,9 +12,18 @@ def history_name(staging: str) -> str:
     return "te" + staging[2:]
 
 
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A catalogue table as it is now: cached file listings are refreshed first, since
+    loads rewrite tables between reads."""
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Create the table from ``df``, or replace its contents and schema; never appends."""
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    df.sparkSession.catalog.refreshTable(table)
 
 
 def append_rows(df: DataFrame, table: str) -> None:
@@ -22,10 +31,11 @@ def append_rows(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         raise LoadError("1.0", f"table {table} does not exist")
-    target = len(spark.table(table).columns)
+    target = len(read_table(spark, table).columns)
     if target != len(df.columns):
         raise LoadError("1.0", f"{table} has {target} columns, rows have {len(df.columns)}")
     df.write.insertInto(table)
+    spark.catalog.refreshTable(table)
 
 
 def promote_table(spark: SparkSession, staging: str, history: str | None = None) -> str:
@@ -37,7 +47,7 @@ def promote_table(spark: SparkSession, staging: str, history: str | None = None)
     history = history or history_name(staging)
     if not spark.catalog.tableExists(history):
         raise LoadError("1.0", f"history table {history} does not exist")
-    append_rows(spark.table(staging), history)
+    append_rows(read_table(spark, staging), history)
     return history
 
 
