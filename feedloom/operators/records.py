@@ -23,11 +23,15 @@ def parse_fixed_width(
     """Cut each line into positional fields, counted in characters.
 
     A short line gives partial or empty strings, never null; characters past the layout
-    are ignored; nothing is trimmed or rejected.  The line itself is dropped, so the long
-    raw text never reaches a shuffle.
+    are ignored; nothing is trimmed or rejected.  The line is first cut to the layout's
+    width, once, so fields of very long lines are sliced from a short string (a character
+    substring must count characters from the start of its input); the raw text never
+    reaches a shuffle.
     """
-    line = F.col(line_col)
-    return lines.select(*keep, *[F.substring(line, f.start, f.length).alias(f.name) for f in fields])
+    width = max(f.start + f.length - 1 for f in fields)
+    lines = lines.withColumn("_record", F.substring(F.col(line_col), 1, width))
+    record = F.col("_record")
+    return lines.select(*keep, *[F.substring(record, f.start, f.length).alias(f.name) for f in fields])
 
 
 def group_max(records: DataFrame, keys=layout.KEY_FIELDS, file_col: str = "file_name") -> DataFrame:
@@ -49,7 +53,7 @@ def keep_last(records: DataFrame, keys=layout.KEY_FIELDS, file_col: str = "file_
     each map task forwards at most one row per key, so a key repeated on a third of all
     lines costs no more shuffle than any other.
     """
-    order = Window.partitionBy(file_col, *keys).orderBy(F.col("line_no").desc())
+    order = Window.partitionBy(*keys, file_col).orderBy(F.col("line_no").desc())
     return records.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 

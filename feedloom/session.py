@@ -47,3 +47,18 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     small = df.limit(limit + 1).count() <= limit
     return F.broadcast(df) if small else df
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Use every core even when the input arrives in fewer pieces than there are cores.
+
+    A table stored as one large Parquet row group scans as a single task.  When the scan
+    has fewer partitions than the cluster's default parallelism, rows are hash-spread on
+    ``cols`` (deterministic, so a retried task gets the same rows).  Inputs that already
+    scan in many pieces, as any large table does, are returned unchanged and cost no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *cols)

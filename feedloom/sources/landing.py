@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedloom import layout
 from feedloom.errors import LoadError
-from feedloom.session import broadcast_if_small
+from feedloom.session import broadcast_if_small, spread
 
 DETAIL = "detail"
 CONTROL = "control"
@@ -79,10 +79,11 @@ def lines_of(
     """Lines of the chosen files, tagged with ``file_name`` (and any ``extra`` file columns).
 
     The folder prefix reaches the Parquet scan as a pushed filter; the file list is a small
-    side, broadcast after a size check, so the big line table is never shuffled here.
+    side, broadcast after a size check, so the big line table is not shuffled for the join.
     """
     side = broadcast_if_small(chosen_files.select("file_path", "file_name", *extra))
-    return lines.where(F.col("file_path").startswith(folder)).join(side, "file_path")
+    scanned = spread(lines.where(F.col("file_path").startswith(folder)), "file_path", "line_no")
+    return scanned.join(side, "file_path")
 
 
 def non_blank(line: Column) -> Column:
