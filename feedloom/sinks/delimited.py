@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Options that make a write read back unchanged: values keep their outer white space,
-# a quote inside a value is doubled, null is an empty field and '' is written as "".
+# a quote inside a value is doubled and null is an empty field.  An empty string is written
+# as "" but, with an empty null marker, Spark's reader returns null for it too.
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
