@@ -168,3 +168,13 @@ def latest_across_files(spark: SparkSession, folder: str, landing_folder: str =
 def late_movements(spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
     """Published movements a year or more older than their file's cut-off."""
     return history.late_movements(load_detail(spark, folder, load_ts, landing_folder=landing_folder))
+
+
+def office_crosswalk_coverage(spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
+    """Rows per office pair of a detail batch and whether the crosswalk remapped them."""
+    return profiling.office_crosswalk_coverage(load_detail(spark, folder, load_ts, landing_folder=landing_folder))
+
+
+def repeated_lines(spark: SparkSession, folder: str, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
+    """Exactly repeated non-blank lines within each detail file."""
+    return profiling.repeated_lines(_detail_lines(spark, folder, landing_folder))

@@ -217,3 +217,37 @@ def latest_across_files(files: DataFrame, lines: DataFrame, folder: str = layout
         .where("_rank = 1")
         .select("file_name", "line_no", *layout.DETAIL_FIELDS)
     )
+
+
+def office_crosswalk_coverage(published: DataFrame) -> DataFrame:
+    """Published rows per office pair, and whether the crosswalk gave them earlier codes.
+
+    A review aid for the crosswalk: pairs that arrive, how many rows they carry, and which
+    earlier pair they were published under.
+    """
+    changed = (F.col("CVE_DELEGACION_ANT") != F.col("CVE_DELEGACION")) | (
+        F.col("CVE_SUBDELEGACION_ANT") != F.col("CVE_SUBDELEGACION")
+    )
+    return published.groupBy(
+        "CVE_DELEGACION", "CVE_SUBDELEGACION", "CVE_DELEGACION_ANT", "CVE_SUBDELEGACION_ANT"
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("CVE_PATRON").alias("employers"),
+    ).withColumn("remapped", F.coalesce(changed, F.lit(False)))
+
+
+def repeated_lines(detail_lines: DataFrame) -> DataFrame:
+    """Non-blank lines repeated exactly within a detail file: copies and first and last position.
+
+    Exact repeats are dropped by the last-record-per-key filter anyway; this report shows
+    how much of a delivery they make up.
+    """
+    return (
+        detail_lines.groupBy("file_name", "line")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+        )
+        .where(F.col("copies") > 1)
+    )

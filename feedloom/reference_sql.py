@@ -67,6 +67,8 @@ SQL_FILES: dict[str, str] = {
     "history_counts_by_cutoff": "jobs/history_cutoff_counts.sql",
     "write_delimited": "jobs/history_round_trip.sql",
     "sql_query": "jobs/audit_step_counts.sql",
+    "office_crosswalk_coverage": "jobs/office_pair_coverage.sql",
+    "repeated_lines": "jobs/repeated_detail_lines.sql",
 }
 
 # SQL of queries whose output leaves some columns open: checked on the other columns.

@@ -64,6 +64,8 @@ JOBS = {
     "history_reload_duplicates": warehouse.history_reload_duplicates,
     "history_counts_by_cutoff": warehouse.history_counts_by_cutoff,
     "write_delimited": warehouse.write_delimited,
+    "office_crosswalk_coverage": partial(landing.office_crosswalk_coverage, load_ts=LOAD_TS),
+    "repeated_lines": landing.repeated_lines,
     "sql_query": partial(
         warehouse.sql_query,
         statement="SELECT des_capa, des_estatus, count(*) AS steps FROM load_audit GROUP BY des_capa, des_estatus",
