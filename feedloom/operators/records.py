@@ -57,6 +57,31 @@ def keep_last(records: DataFrame, keys=layout.KEY_FIELDS, file_col: str = "file_
     return records.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 
+def keep_last_lines(
+    lines: DataFrame,
+    key_length: int = layout.KEY_LENGTH,
+    width: int = layout.RECORD_LENGTH,
+    file_col: str = "file_name",
+) -> DataFrame:
+    """The last line of each record key within each file, before any parsing.
+
+    Same rows as ``keep_last(parse_fixed_width(lines))``, cheaper at scale: the shuffle
+    carries the key (characters 1-51) and the rest of the record as two strings instead of
+    thirteen fields, and the sort compares one string whose leading bytes are the
+    employer.  Lines are cut to the record width, so long junk tails never travel.
+    """
+    record = F.substring(F.col("line"), 1, width)
+    slim = lines.select(
+        file_col,
+        "line_no",
+        F.substring(record, 1, key_length).alias("_key"),
+        F.substring(record, key_length + 1, width - key_length).alias("_rest"),
+    )
+    order = Window.partitionBy("_key", file_col).orderBy(F.col("line_no").desc())
+    kept = slim.withColumn("_rank", F.row_number().over(order)).where("_rank = 1")
+    return kept.select(file_col, "line_no", F.concat("_key", "_rest").alias("line"))
+
+
 def _office_pair(delegation: Column, subdelegation: Column, rules=layout.OFFICE_CROSSWALK):
     earlier_del = None
     earlier_sub = None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedloom import layout
 from feedloom.operators.numbering import limit_rows
-from feedloom.operators.records import keep_last, parse_fixed_width, publish_records
+from feedloom.operators.records import keep_last_lines, parse_fixed_width, publish_records
 from feedloom.sources.landing import read_lines
 
 
@@ -19,7 +19,7 @@ def kept_records(
     before deduplication, as a trial load does.
     """
     detail_lines = limit_rows(read_lines(files, lines, folder), line_cap)
-    return keep_last(parse_fixed_width(detail_lines))
+    return parse_fixed_width(keep_last_lines(detail_lines))
 
 
 def load_detail(
@@ -31,9 +31,10 @@ def load_detail(
 ) -> DataFrame:
     """All detail files of the folder as one batch of published records.
 
-    One plan: the line scan (folder filter pushed down), the fixed-width cut, the
-    last-per-key filter (the single shuffle), then one projection that derives the earlier
-    office codes, period and cut-off parts and the batch's one load time.
+    One plan: the line scan (folder filter pushed down), the last-per-key filter on the
+    raw key (the single shuffle), the fixed-width cut of the kept lines, then one
+    projection that derives the earlier office codes, period and cut-off parts and the
+    batch's one load time.
     """
     return publish_records(kept_records(files, lines, folder, line_cap), load_ts)
 

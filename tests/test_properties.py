@@ -100,3 +100,10 @@ def test_enumerate_rows_is_a_permutation_in_order(spark):
     got = numbering.enumerate_rows(df, [F.col("k")]).collect()
     pairs = sorted((r["k"], int(r["row_num"])) for r in got)
     assert [n for _, n in pairs] == list(range(1, 2001))
+
+
+def test_keep_last_lines_equals_keep_last_of_parsed_records(spark):
+    files, lines = landing(spark, {"EACEMEX_20230524_1.txt": _skewed_detail(9), "EACEMEX_20230524_2.txt": _skewed_detail(9)})
+    detail = read_lines(files, lines)
+    slim = records.parse_fixed_width(records.keep_last_lines(detail))
+    assert _rows(slim) == _rows(records.keep_last(records.parse_fixed_width(detail)))
