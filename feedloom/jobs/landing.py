@@ -128,11 +128,12 @@ def validate_detail_lines(spark: SparkSession, folder: str, quarantine_path: str
                           landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
     """Detail lines that break the layout, with every reason, written to a quarantine folder.
 
-    The load itself is not changed by this check.  Returns the quarantine read back.
+    The load itself is not changed by this check.  The quarantine folder must not exist
+    yet (by default a fresh one under the work folder).  Returns the quarantine read back.
     """
     bad = profiling.validate_detail_lines(_detail_lines(spark, folder, landing_folder))
     path = quarantine_path or new_work_path(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -86,6 +86,23 @@ def lines_of(
     return scanned.join(side, "file_path")
 
 
+# Most file paths pushed to a scan as a literal IN list; longer lists become a semi-join.
+PUSHED_PATHS_LIMIT = 10_000
+
+
+def lines_of_few_files(lines: DataFrame, chosen_files: DataFrame, limit: int = PUSHED_PATHS_LIMIT) -> DataFrame:
+    """Lines of a handful of files, with the file list pushed to the Parquet scan.
+
+    Up to ``limit`` paths are given to the scan as an IN filter, so row groups of other
+    files are skipped by their path statistics and a control-file read does not scan the
+    whole line table.  A longer list is applied as a broadcast semi-join instead.
+    """
+    paths = [r["file_path"] for r in chosen_files.select("file_path").limit(limit + 1).collect()]
+    if len(paths) <= limit:
+        return lines.where(F.col("file_path").isin(paths))
+    return lines.join(F.broadcast(chosen_files.select("file_path")), "file_path", "left_semi")
+
+
 def non_blank(line: Column) -> Column:
     """A line that is not empty once outer spaces (U+0020 only) are removed."""
     return F.trim(line) != ""
@@ -110,11 +127,11 @@ def read_control_totals(
 ) -> DataFrame:
     """Declared record count of every control file: physical line 4 less its label, trimmed.
 
-    Only line 4 of each file is read (a filter pushed to the scan); files with fewer lines,
-    zero-byte files included, keep a row with ''.
+    Only line 4 of the control files is read (file list and line number pushed to the
+    scan); files with fewer lines, zero-byte files included, keep a row with ''.
     """
     control = listed_files(files, folder).where(F.col("kind") == CONTROL).select("file_path", "file_name")
-    fourth = lines.where((F.col("line_no") == line_no) & F.col("file_path").startswith(folder)).select(
+    fourth = lines_of_few_files(lines, control).where(F.col("line_no") == line_no).select(
         "file_path", F.trim(F.replace(F.col("line"), F.lit(label), F.lit(""))).alias("declared_rows")
     )
     return control.join(fourth, "file_path", "left").select(

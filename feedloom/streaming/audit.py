@@ -50,6 +50,13 @@ def run_status_updates(audit_rows: DataFrame) -> DataFrame:
     return audit_rows.groupBy("nom_tabla", "des_capa", "fec_inicio").agg(last.alias("last"))
 
 
+def latest_runs(spark: SparkSession, runs_out: str) -> DataFrame:
+    """The newest run snapshot written by ``stream_audit_status``."""
+    snapshots = spark.read.parquet(runs_out)
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 def status_from_runs(runs: DataFrame) -> DataFrame:
     """Latest outcome of every (table, layer) from its runs' latest steps."""
     return runs.groupBy("nom_tabla", "des_capa").agg(
@@ -76,13 +83,16 @@ def stream_audit_status(
     """Keep each run's latest step current as audit rows stream in, in any order.
 
     The per-run maxima live in the streaming state (kept in the checkpoint across
-    restarts); each micro-batch rewrites the run table at ``runs_out``, from which
-    ``status_from_runs`` gives the current status of every table and layer.
+    restarts); each micro-batch writes the whole run table as a new snapshot folder
+    ``batch_id=<n>`` under ``runs_out`` (a replayed batch rewrites only its own folder),
+    and ``status_from_runs(latest_runs(...))`` gives the current status of every table
+    and layer.
     """
     rows = spark.readStream.schema(AUDIT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(audit_source)
 
     def snapshot(runs: DataFrame, batch_id: int) -> None:
-        runs.write.mode("overwrite").parquet(runs_out)
+        target = f"{runs_out.rstrip('/')}/batch_id={batch_id}"
+        runs.write.mode("overwrite").parquet(target)
 
     writer = (
         run_status_updates(rows)
