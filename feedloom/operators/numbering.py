@@ -18,13 +18,16 @@ from feedloom.session import cut_lineage
 BLOCK_LINES = 1 << 20
 
 
-def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES, file_col: str = "file_name") -> DataFrame:
+def number_lines(
+    lines: DataFrame, block_lines: int = BLOCK_LINES, file_col: str = "file_name", below: int | None = None
+) -> DataFrame:
     """Add ``record_no``: the rank of each row by ``line_no`` within its file, 1..N, no gaps.
 
     Rows are grouped into blocks of ``block_lines`` consecutive physical positions.  The
     count of each block (one row per block) gives, through a running sum, the number of
     rows before it; ``record_no`` is that offset plus the row's rank inside its block.
-    The result is the same whatever the block size or partitioning.
+    The result is the same whatever the block size or partitioning.  With ``below``,
+    only blocks that can hold a rank up to ``below`` are numbered at all.
     """
     block = F.floor((F.col("line_no") - 1) / F.lit(block_lines))
     tagged = lines.withColumn("_block", block)
@@ -35,6 +38,8 @@ def number_lines(lines: DataFrame, block_lines: int = BLOCK_LINES, file_col: str
         .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
+    if below is not None:
+        offsets = offsets.where(F.col("_offset") < below)
     inside = Window.partitionBy(file_col, "_block").orderBy("line_no")
     return (
         tagged.join(offsets, [file_col, "_block"])
@@ -47,7 +52,7 @@ def limit_rows(lines: DataFrame, n: int | None, block_lines: int = BLOCK_LINES,
     """Each file's first ``n`` rows by ``line_no``, as a trial load takes them; ``None`` keeps all."""
     if n is None:
         return lines
-    numbered = number_lines(lines, block_lines, file_col)
+    numbered = number_lines(lines, block_lines, file_col, below=n)
     return numbered.where(F.col("record_no") <= n).drop("record_no")
 
 
