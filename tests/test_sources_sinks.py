@@ -79,3 +79,26 @@ def test_export_lines_follow_file_reader_rules(spark):
     assert by_first["w"]["fecha_carga"] is None and by_first["w"]["MES_CORTE"] == "w"
     assert by_first["z"]["fecha_proceso"] == "z"
     assert parse_delimited_lines(df, ["a", "b"]).where(F.col("a") == "a|b").count() == 1
+
+
+def test_typed_frame_from_type_dictionary(spark):
+    import pytest
+
+    from feedloom.sources.typed import typed_frame
+
+    empty = typed_frame(spark, {"CVE": "varchar", "N": "INT", "X": "dob", "OK": "bool"})
+    assert empty.count() == 0
+    assert [f.dataType.simpleString() for f in empty.schema.fields] == ["string", "int", "double", "boolean"]
+    assert all(f.nullable for f in empty.schema.fields)
+    full = typed_frame(spark, {"CVE": "varchar2", "N": "int"}, [("01", 1), (None, None)])
+    assert full.count() == 2
+    with pytest.raises(ValueError):
+        typed_frame(spark, {"D": "date"})
+
+
+def test_observed_count_during_a_write(spark):
+    from feedloom.operators.relational import observed_count
+
+    df, observation = observed_count(spark.range(1234))
+    df.write.format("noop").mode("overwrite").save()
+    assert observation.get["row_count"] == 1234
