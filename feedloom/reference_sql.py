@@ -29,6 +29,7 @@ SQL_FILES: dict[str, str] = {
     "join_back": "jobs/last_record_per_key.sql",
     "keep_last": "jobs/last_record_per_key.sql",
     "load_detail": "plans/published_detail_batch.sql",
+    "project_columns": "plans/published_data_columns.sql",
     "read_control_totals": "jobs/control_declared_counts.sql",
     "validate_detail_lines": "jobs/broken_detail_lines.sql",
     "reconcile_control_totals": "jobs/control_reconciliation.sql",

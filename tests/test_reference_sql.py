@@ -27,6 +27,7 @@ JOBS = {
     "join_back": landing.join_back,
     "keep_last": landing.keep_last,
     "load_detail": partial(landing.load_detail, load_ts=LOAD_TS),
+    "project_columns": partial(landing.project_columns, load_ts=LOAD_TS),
     "read_control_totals": landing.read_control_totals,
     "validate_detail_lines": landing.validate_detail_lines,
     "reconcile_control_totals": landing.reconcile_control_totals,
