@@ -27,15 +27,47 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(current.select(*columns).unionByName(batch.select(*columns)))
 
 
-def upsert_current(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
+# Most partitions a merge rewrites selectively; a batch touching more rewrites every partition.
+TOUCHED_PARTITIONS_LIMIT = 10_000
+
+
+def _in_partitions(column: str, values) -> F.Column:
+    present = [v for v in values if v is not None]
+    test = F.col(column).isin(present) if present else F.lit(False)
+    return test | F.col(column).isNull() if any(v is None for v in values) else test
+
+
+def upsert_current(spark: SparkSession, table: str, batch: DataFrame, partition_col: str = "PERIODO") -> DataFrame:
     """Merge ``batch`` into the current-state ``table`` in place and return the new state.
 
-    The merged state is checkpointed to the shared work folder before the table is
-    replaced, so the write never reads the files it overwrites.
+    The table is partitioned by ``partition_col``, a key column, so every version of a key
+    lives in one partition.  Only the partitions the batch touches are read, merged and
+    rewritten (dynamic partition overwrite); the rest of the table is left as it is.  The
+    merged rows are checkpointed to the shared work folder before the write, so the write
+    never reads the files it replaces.
     """
-    if spark.catalog.tableExists(table):
-        merged = merge_current(read_table(spark, table), batch)
-    else:
-        merged = latest_per_key(batch.select(*layout.PUBLISHED_COLUMNS))
-    overwrite_table(cut_lineage(merged), table)
-    return read_table(spark, table)
+    columns = list(layout.PUBLISHED_COLUMNS)
+    stored = [c for c in columns if c != partition_col] + [partition_col]
+    if not spark.catalog.tableExists(table):
+        first = latest_per_key(batch.select(*columns)).select(*stored)
+        first.write.format("parquet").partitionBy(partition_col).saveAsTable(table)
+        return read_table(spark, table).select(*columns)
+    touched = [r[0] for r in batch.select(partition_col).distinct().limit(TOUCHED_PARTITIONS_LIMIT + 1).collect()]
+    current = read_table(spark, table)
+    if len(touched) <= TOUCHED_PARTITIONS_LIMIT:
+        current = current.where(_in_partitions(partition_col, touched))
+    merged = cut_lineage(merge_current(current, batch).select(*stored))
+    _replace_partitions(spark, merged, table)
+    return read_table(spark, table).select(*columns)
+
+
+def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Overwrite only the partitions present in ``rows`` (insertInto reads the session mode)."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    spark.catalog.refreshTable(table)
