@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom import layout
 from feedloom.session import cut_lineage
-from feedloom.sinks.tables import overwrite_table, read_table
+from feedloom.sinks.tables import read_table, replace_partitions
 
 
 def latest_per_key(rows: DataFrame, keys=layout.KEY_FIELDS, columns=layout.PUBLISHED_COLUMNS) -> DataFrame:
@@ -31,7 +31,7 @@ def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
 TOUCHED_PARTITIONS_LIMIT = 10_000
 
 
-def _in_partitions(column: str, values) -> F.Column:
+def in_partitions(column: str, values) -> F.Column:
     present = [v for v in values if v is not None]
     test = F.col(column).isin(present) if present else F.lit(False)
     return test | F.col(column).isNull() if any(v is None for v in values) else test
@@ -55,19 +55,8 @@ def upsert_current(spark: SparkSession, table: str, batch: DataFrame, partition_
     touched = [r[0] for r in batch.select(partition_col).distinct().limit(TOUCHED_PARTITIONS_LIMIT + 1).collect()]
     current = read_table(spark, table)
     if len(touched) <= TOUCHED_PARTITIONS_LIMIT:
-        current = current.where(_in_partitions(partition_col, touched))
+        current = current.where(in_partitions(partition_col, touched))
     merged = cut_lineage(merge_current(current, batch).select(*stored))
-    _replace_partitions(spark, merged, table)
+    replace_partitions(spark, merged, table)
     return read_table(spark, table).select(*columns)
 
-
-def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Overwrite only the partitions present in ``rows`` (insertInto reads the session mode)."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
-    spark.catalog.refreshTable(table)

@@ -56,3 +56,19 @@ def promote_with_sql(spark: SparkSession, statement: str) -> None:
     if not statement.lstrip().upper().startswith("INSERT"):
         raise LoadError("1.0", "a promotion statement must be an INSERT")
     spark.sql(statement)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Overwrite only the partitions of ``table`` present in ``rows``; columns by position.
+
+    ``insertInto`` follows the session's partition overwrite mode, so it is switched to
+    dynamic for this write and restored afterwards.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    spark.catalog.refreshTable(table)

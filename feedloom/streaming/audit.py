@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.audit import audit_steps
+from feedloom.plans.current import in_partitions
+from feedloom.session import cut_lineage
+from feedloom.sinks.tables import read_table, replace_partitions
 
 STEP_SCHEMA = (
     "step_id bigint, run_started_at timestamp_ntz, step_started_at timestamp_ntz, step_ended_at timestamp_ntz, "
@@ -44,17 +47,35 @@ def stream_step_audit(
     return writer.start()
 
 
+RUN_KEY = ("nom_tabla", "des_capa", "fec_inicio")
+
+
 def run_status_updates(audit_rows: DataFrame) -> DataFrame:
-    """Per (table, layer, run start): the run's latest step, kept as streaming state."""
+    """Per (table, layer, run start): the run's latest step, with the run's month."""
     last = F.max(F.struct("fec_proceso_fin", "audit_id", "des_estatus", "num_registros", "des_error"))
-    return audit_rows.groupBy("nom_tabla", "des_capa", "fec_inicio").agg(last.alias("last"))
+    return audit_rows.groupBy(*RUN_KEY).agg(last.alias("last")).withColumn(
+        "run_month", F.date_format("fec_inicio", "yyyy-MM")
+    )
 
 
-def latest_runs(spark: SparkSession, runs_out: str) -> DataFrame:
-    """The newest run snapshot written by ``stream_audit_status``."""
-    snapshots = spark.read.parquet(runs_out)
-    newest = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == newest).drop("batch_id")
+def merge_runs(spark: SparkSession, updates: DataFrame, runs_table: str) -> None:
+    """Fold run updates into the run table, rewriting only the months they touch.
+
+    Taking the maximum step per run is idempotent, so merging the same updates twice (a
+    replayed micro-batch) leaves the table as it was.
+    """
+    if not spark.catalog.tableExists(runs_table):
+        updates.write.format("parquet").partitionBy("run_month").saveAsTable(runs_table)
+        return
+    months = [r[0] for r in updates.select("run_month").distinct().collect()]
+    existing = read_table(spark, runs_table).where(in_partitions("run_month", months))
+    merged = (
+        existing.unionByName(updates)
+        .groupBy(*RUN_KEY, "run_month")
+        .agg(F.max("last").alias("last"))
+        .select(*RUN_KEY, "last", "run_month")
+    )
+    replace_partitions(spark, cut_lineage(merged), runs_table)
 
 
 def status_from_runs(runs: DataFrame) -> DataFrame:
@@ -75,30 +96,23 @@ def status_from_runs(runs: DataFrame) -> DataFrame:
 def stream_audit_status(
     spark: SparkSession,
     audit_source: str,
-    runs_out: str,
+    runs_table: str,
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep each run's latest step current as audit rows stream in, in any order.
 
-    The per-run maxima live in the streaming state (kept in the checkpoint across
-    restarts); each micro-batch writes the whole run table as a new snapshot folder
-    ``batch_id=<n>`` under ``runs_out`` (a replayed batch rewrites only its own folder),
-    and ``status_from_runs(latest_runs(...))`` gives the current status of every table
-    and layer.
+    Each micro-batch reduces its rows to one latest step per run and folds them into
+    ``runs_table`` (partitioned by run month), which is the durable state across
+    restarts; ``status_from_runs`` over that table gives the current status of every
+    table and layer.  Late rows only rewrite their own month.
     """
     rows = spark.readStream.schema(AUDIT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(audit_source)
 
-    def snapshot(runs: DataFrame, batch_id: int) -> None:
-        target = f"{runs_out.rstrip('/')}/batch_id={batch_id}"
-        runs.write.mode("overwrite").parquet(target)
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        merge_runs(spark, run_status_updates(batch), runs_table)
 
-    writer = (
-        run_status_updates(rows)
-        .writeStream.outputMode("complete")
-        .foreachBatch(snapshot)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = rows.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
