@@ -20,7 +20,10 @@ def work_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext handle (remote sessions)
+            path = None
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return path.rstrip("/")
@@ -58,7 +61,11 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     scan in many pieces, as any large table does, are returned unchanged and cost no
     shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        pieces = df.rdd.getNumPartitions()
+    except Exception:  # remote sessions expose no partition count: leave the plan as is
+        return df
+    if pieces >= cores:
         return df
     return df.repartition(cores, *cols)
