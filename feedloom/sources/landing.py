@@ -95,12 +95,13 @@ def lines_of_few_files(lines: DataFrame, chosen_files: DataFrame, limit: int = P
 
     Up to ``limit`` paths are given to the scan as an IN filter, so row groups of other
     files are skipped by their path statistics and a control-file read does not scan the
-    whole line table.  A longer list is applied as a broadcast semi-join instead.
+    whole line table.  A longer list is applied as a semi-join instead (broadcast when its
+    size allows).
     """
     paths = [r["file_path"] for r in chosen_files.select("file_path").limit(limit + 1).collect()]
     if len(paths) <= limit:
         return lines.where(F.col("file_path").isin(paths))
-    return lines.join(F.broadcast(chosen_files.select("file_path")), "file_path", "left_semi")
+    return lines.join(broadcast_if_small(chosen_files.select("file_path")), "file_path", "left_semi")
 
 
 def non_blank(line: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.operators.audit import audit_steps
-from feedloom.plans.current import in_partitions
+from feedloom.plans.current import TOUCHED_PARTITIONS_LIMIT, in_partitions
 from feedloom.session import cut_lineage
 from feedloom.sinks.tables import read_table, replace_partitions
 
@@ -67,8 +67,10 @@ def merge_runs(spark: SparkSession, updates: DataFrame, runs_table: str) -> None
     if not spark.catalog.tableExists(runs_table):
         updates.write.format("parquet").partitionBy("run_month").saveAsTable(runs_table)
         return
-    months = [r[0] for r in updates.select("run_month").distinct().collect()]
-    existing = read_table(spark, runs_table).where(in_partitions("run_month", months))
+    months = [r[0] for r in updates.select("run_month").distinct().limit(TOUCHED_PARTITIONS_LIMIT + 1).collect()]
+    existing = read_table(spark, runs_table)
+    if len(months) <= TOUCHED_PARTITIONS_LIMIT:
+        existing = existing.where(in_partitions("run_month", months))
     merged = (
         existing.unionByName(updates)
         .groupBy(*RUN_KEY, "run_month")
