@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.session import cut_lineage
+from feedloom.session import broadcast_if_small, cut_lineage
 
 # Lines per numbering block.  A block is the largest unit one task must sort, so it bounds
 # the memory of the step whatever the size of a file.
@@ -39,7 +39,9 @@ def number_lines(
         .drop("_n")
     )
     if below is not None:
-        offsets = offsets.where(F.col("_offset") < below)
+        # Usually one block per file is left: a small side, so lines of later blocks are
+        # dropped before any shuffle.
+        offsets = broadcast_if_small(offsets.where(F.col("_offset") < below))
     inside = Window.partitionBy(file_col, "_block").orderBy("line_no")
     return (
         tagged.join(offsets, [file_col, "_block"])

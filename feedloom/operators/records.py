@@ -1,8 +1,8 @@
 """Detail records: cut lines into fields, keep the last record per key, derive columns.
 
 All operators are DataFrame -> DataFrame and built from native expressions, so they fuse
-into whole-stage generated code; the only shuffle in a detail load is the one in
-``keep_last``.
+into whole-stage generated code; the only shuffle in a detail load is the one of the
+last-record filter (``keep_last_lines``, or ``keep_last`` on parsed records).
 """
 
 from __future__ import annotations
