@@ -17,3 +17,40 @@ def test_detail_load_plan(spark, data_root):
     assert "StringStartsWith(file_path,/data/landing/movtos/)" in plan
     assert plan.count("Exchange hashpartitioning") <= 2
     assert "SinglePartition" not in plan
+
+
+def _jobs():
+    from functools import partial
+
+    from feedloom.jobs import audit, cleansing, warehouse
+
+    ts = "2023-05-24 10:00:00"
+    return {
+        "keep_last": landing.keep_last,
+        "latest_across_files": landing.latest_across_files,
+        "number_lines": landing.number_lines,
+        "file_load_summary": landing.file_load_summary,
+        "redelivered_files": landing.redelivered_files,
+        "reconcile_control_totals": landing.reconcile_control_totals,
+        "late_movements": partial(landing.late_movements, load_ts=ts),
+        "cleanse_payment_fields": cleansing.cleanse_payment_fields,
+        "audit_table_load": audit.audit_table_load,
+        "run_status_summary": audit.run_status_summary,
+        "history_reload_duplicates": warehouse.history_reload_duplicates,
+        "approx_profile_columns": warehouse.approx_profile_columns,
+    }
+
+
+def test_no_python_and_no_single_task_steps(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    for name, job in _jobs().items():
+        plan = _plan(job(spark, folder))
+        assert "EvalPython" not in plan, name
+        assert "SinglePartition" not in plan, name
+
+
+def test_last_record_filters_limit_before_the_shuffle(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    for job in (landing.keep_last, landing.latest_across_files):
+        plan = _plan(job(spark, folder))
+        assert "WindowGroupLimit" in plan and "Partial" in plan
