@@ -102,3 +102,23 @@ def test_observed_count_during_a_write(spark):
     df, observation = observed_count(spark.range(1234))
     df.write.format("noop").mode("overwrite").save()
     assert observation.get["row_count"] == 1234
+
+
+def test_real_folder_names_with_spaces_and_accents(spark):
+    from feedloom.plans.detail import load_detail
+    from feedloom.sources.landing import file_manifest, route_files
+    from landing_fixtures import GOLDEN_DETAIL
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/"
+    # made-up deliveries whose names hold a space and an accent
+    names = ["EACEMEX_20230524_00003 copia.txt", "EACEMEX_20240823_00004_revisión.TXT", "RESUMEN_20230524.txt"]
+    for name in names:
+        with open(folder + name, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(GOLDEN_DETAIL) + "\n")
+    files = list_files(spark, folder)
+    assert sorted(r["file_name"] for r in file_manifest(files, folder).collect()) == sorted(names)
+    kinds = {r["file_name"]: r["kind"] for r in route_files(files, folder).collect()}
+    assert kinds[names[0]] == kinds[names[1]] == "detail"
+    batch = load_detail(files, read_numbered_lines(spark, folder), "2023-05-24 10:00:00", folder)
+    assert batch.count() == 16
+    assert {(r["ANIO_CORTE"], r["MES_CORTE"]) for r in batch.collect()} == {("2023", "05"), ("2024", "08")}
