@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom import layout
 from feedloom.functions.text import clean_value
-from feedloom.session import broadcast_if_small
+from feedloom.session import broadcast_if_small, cut_lineage
 from feedloom.operators.records import parse_fixed_width
 from feedloom.sources.landing import DETAIL, CONTROL, lines_of, listed_files, non_blank, read_control_totals
 
@@ -125,13 +125,19 @@ def redelivered_files(files: DataFrame, lines: DataFrame, folder: str = layout.L
     ranked = prints.withColumn("_rank", F.row_number().over(group)).withColumn(
         "_first", F.first("file_path").over(group)
     ).withColumn("original_file", F.first("file_name").over(group))
-    candidates = ranked.where(F.col("_rank") > 1).select(
-        "file_path", "file_name", "original_file", "lines", F.col("_first")
+    # At most one row per file: materialised once, so the fingerprint pass over the lines
+    # runs once however many times the candidates are used below.
+    candidates = cut_lineage(
+        ranked.where(F.col("_rank") > 1).select("file_path", "file_name", "original_file", "lines", F.col("_first"))
     )
     # Confirm: every line of the candidate equals the original's line at the same position.
-    mine = lines.select("file_path", "line_no", F.col("line").alias("_mine"))
-    theirs = lines.select(F.col("file_path").alias("_first"), "line_no", F.col("line").alias("_theirs"))
+    # Only lines of candidates and of their originals are read for this.
     pairs = broadcast_if_small(candidates.select("file_path", "_first"))
+    originals = broadcast_if_small(candidates.select(F.col("_first").alias("file_path")).distinct())
+    mine = lines.select("file_path", "line_no", F.col("line").alias("_mine"))
+    theirs = lines.join(originals, "file_path", "left_semi").select(
+        F.col("file_path").alias("_first"), "line_no", F.col("line").alias("_theirs")
+    )
     compared = (
         mine.join(pairs, "file_path")
         .join(theirs, ["_first", "line_no"], "left")
