@@ -16,6 +16,7 @@ from feedloom.plans.detail import load_detail
 from feedloom.plans.publish import append_totals, publish_batch
 from feedloom.sinks.tables import append_rows, history_name, read_table
 from feedloom.sources.landing import file_manifest
+from feedloom.sources.text_files import list_files, read_numbered_lines
 
 
 @dataclass
@@ -90,3 +91,15 @@ def resume_load(
         raise LoadError("1.0", f"promotion to {target.history} failed: {exc}") from exc
     audit.step("history", target.history, started, row_count=read_table(spark, target.history).count())
     return read_table(spark, target.staging)
+
+
+def load_text_folder(spark: SparkSession, target: FolderLoad, load_ts, audit: AuditLog) -> DataFrame:
+    """Load a real landing folder of text files, as ``load_landing_folder`` loads its tables.
+
+    The folder's files are listed with their sizes and times (zero-byte files included)
+    and their lines numbered exactly by split offsets, then the folder load runs on them.
+    """
+    files = list_files(spark, target.folder, recursive=False)
+    listed = [r["file_path"] for r in files.where(F.col("size_bytes") > 0).select("file_path").collect()]
+    lines = read_numbered_lines(spark, listed) if listed else spark.createDataFrame([], "file_path string, line_no bigint, line string")
+    return load_landing_folder(spark, files, lines, target, load_ts, audit)
