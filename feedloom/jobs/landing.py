@@ -95,8 +95,12 @@ def join_back(spark: SparkSession, folder: str, landing_folder: str = layout.LAN
 
 
 def keep_last(spark: SparkSession, folder: str, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
-    """Last record per key within each detail file."""
-    return records.keep_last(_parsed(spark, folder, landing_folder))
+    """Last record per key within each detail file.
+
+    The last line per raw key is kept first and only the kept lines are cut into fields:
+    the same rows as filtering parsed records, with a slimmer shuffle.
+    """
+    return records.parse_fixed_width(records.keep_last_lines(_detail_lines(spark, folder, landing_folder)))
 
 
 def load_detail(spark: SparkSession, folder: str, load_ts, line_cap: int | None = None,
