@@ -157,9 +157,10 @@ def _plain_letter_map() -> tuple[str, str]:
     for code in list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00)):
         ch = chr(code)
         parts = unicodedata.normalize("NFD", ch)
-        if len(parts) == 2 and parts[0].isascii() and parts[0].isalpha() and parts[1] in NAME_MARKS:
+        base, marks = parts[0], parts[1:]
+        if marks and base.isascii() and base.isalpha() and all(m in NAME_MARKS for m in marks):
             accented.append(ch)
-            plain.append(parts[0])
+            plain.append(base)
     return "".join(accented), "".join(plain)
 
 
