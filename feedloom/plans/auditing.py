@@ -42,7 +42,11 @@ def now() -> dt.datetime:
 
 
 def append_audit_rows(audit: DataFrame, rows: DataFrame, logged_at=None) -> DataFrame:
-    """The audit table with ``rows`` appended: ``fec_fin`` set, ids unique and above every earlier one."""
+    """``rows`` ready to append to ``audit``: ``fec_fin`` set, ids unique and above every id in it.
+
+    Ids are the table's highest id plus 1 plus a per-task increasing id: unique and rising,
+    not dense, and the same when a task is retried.
+    """
     start = audit.agg(F.max("audit_id")).first()[0]
     start = 0 if start is None else start
     stamped = rows.select(
