@@ -41,7 +41,12 @@ def _load_folder(spark: SparkSession, args) -> None:
     run = auditing.RunInfo(process_name=args.process, source_name=args.source)
     log = auditing.AuditLog(spark, args.audit, catalog, run, enabled=not args.no_audit)
     target = folder.FolderLoad(
-        staging=args.staging, totals=args.totals, audit_table=args.audit, folder=args.landing, line_cap=args.line_cap
+        staging=args.staging,
+        totals=args.totals,
+        audit_table=args.audit,
+        folder=args.landing,
+        line_cap=args.line_cap,
+        encoding=args.encoding,
     )
     load_ts = args.load_ts or dt.datetime.now()
     rows = folder.load_text_folder(spark, target, load_ts, log)
@@ -70,6 +75,7 @@ def main(argv=None) -> None:
     load.add_argument("--catalog", required=True, help="Parquet error catalogue (code, label)")
     load.add_argument("--load-ts", default=None, help="batch load time, ISO text; default now")
     load.add_argument("--line-cap", type=int, default=None, help="trial cap of non-blank lines per file")
+    load.add_argument("--encoding", default=None, help="character set of the files when not UTF-8")
     load.add_argument("--process", default="carga_movtos")
     load.add_argument("--source", default="cobranza")
     load.add_argument("--no-audit", action="store_true", help="switch auditing off")

@@ -28,6 +28,7 @@ class FolderLoad:
     audit_table: str | None = None
     folder: str = layout.LANDING_FOLDER
     line_cap: int | None = None
+    encoding: str | None = None
 
     @property
     def history(self) -> str:
@@ -101,5 +102,8 @@ def load_text_folder(spark: SparkSession, target: FolderLoad, load_ts, audit: Au
     """
     files = list_files(spark, target.folder, recursive=False)
     listed = [r["file_path"] for r in files.where(F.col("size_bytes") > 0).select("file_path").collect()]
-    lines = read_numbered_lines(spark, listed) if listed else spark.createDataFrame([], "file_path string, line_no bigint, line string")
+    if listed:
+        lines = read_numbered_lines(spark, listed, target.encoding)
+    else:
+        lines = spark.createDataFrame([], "file_path string, line_no bigint, line string")
     return load_landing_folder(spark, files, lines, target, load_ts, audit)

@@ -122,3 +122,17 @@ def test_real_folder_names_with_spaces_and_accents(spark):
     batch = load_detail(files, read_numbered_lines(spark, folder), "2023-05-24 10:00:00", folder)
     assert batch.count() == 16
     assert {(r["ANIO_CORTE"], r["MES_CORTE"]) for r in batch.collect()} == {("2023", "05"), ("2024", "08")}
+
+
+def test_latin1_files_decode_before_slicing(spark):
+    from feedloom.operators.records import parse_fixed_width
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/"
+    # a made-up record whose user field holds a Latin-1 'ñ' (one byte, one character)
+    line = "A0000001102023040000000012023-05-02012023-05-0339110709PEÑA1   08:00:00"
+    with open(folder + "EACEMEX_20230524.txt", "wb") as fh:
+        fh.write((line + "\n").encode("latin-1"))
+    lines = read_numbered_lines(spark, folder, encoding="ISO-8859-1")
+    parsed = parse_fixed_width(lines.withColumn("file_name", F.lit("x")))
+    row = parsed.first()
+    assert row["USUARIO"] == "PEÑA1   " and row["HORA_CAPTURA"] == "08:00:00"
