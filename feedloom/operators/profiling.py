@@ -63,10 +63,17 @@ def approx_profile_columns(df: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     pairs = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).unpivot(
         [], df.columns, "column_name", "_value"
     )
-    return pairs.groupBy("column_name").agg(
+    profiled = pairs.groupBy("column_name").agg(
         F.count("_value").cast("bigint").alias("non_null"),
         F.approx_count_distinct("_value", rsd).cast("double").alias("estimated_distinct"),
     )
+    # Every column gets a row, an empty frame's included: one literal row per column name.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return F.broadcast(names).join(profiled, "column_name", "left").select(
+        "column_name",
+        F.coalesce("non_null", F.lit(0).cast("bigint")).alias("non_null"),
+        F.coalesce("estimated_distinct", F.lit(0.0)).alias("estimated_distinct"),
+    )
 
 
 def _date_reason(text) -> F.Column:

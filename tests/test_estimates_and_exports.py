@@ -53,3 +53,11 @@ def test_export_line_table_reads_like_the_files(spark, data_root, dataset):
     from_table = read_delimited(lines)
     assert from_table.columns == from_files.columns
     assert sorted(map(tuple, from_table.collect()), key=repr) == sorted(map(tuple, from_files.collect()), key=repr)
+
+
+def test_column_profile_of_an_empty_frame(spark):
+    from feedloom.operators.profiling import approx_profile_columns
+
+    empty = spark.createDataFrame([], "a string, b string")
+    got = {r["column_name"]: (r["non_null"], r["estimated_distinct"]) for r in approx_profile_columns(empty).collect()}
+    assert got == {"a": (0, 0.0), "b": (0, 0.0)}
