@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators.audit import AUDIT_COLUMNS, audit_steps
+from feedloom.operators.audit import AUDIT_COLUMNS, audit_failure, audit_table_load
 from feedloom.sinks.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -96,7 +96,11 @@ class AuditLog:
         )
         counts = {table_name: row_count} if table_name and row_count is not None else None
         try:
-            rows = audit_steps(outcome, self.catalog, counts).drop("step_id")
+            if table_name is None:
+                rows = audit_failure(outcome, self.catalog)
+            else:
+                rows = audit_table_load(outcome, self.catalog, counts)
+            rows = rows.drop("step_id")
             audit = read_table(self.spark, self.table)
             append_audit_rows(audit, rows).write.insertInto(self.table)
         except Exception as exc:  # logging must never stop the load
