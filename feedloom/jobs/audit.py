@@ -23,7 +23,9 @@ def classify_errors(spark: SparkSession, folder: str) -> DataFrame:
     return audit.classify_errors(*_steps(spark, folder))
 
 
-def audit_table_load(spark: SparkSession, folder: str, counted: dict[str, str] | None = None, logged_at=None) -> DataFrame:
+def audit_table_load(
+    spark: SparkSession, folder: str, counted: dict[str, str] | None = None, logged_at=None
+) -> DataFrame:
     """Audit rows of steps that wrote staging or history tables.
 
     ``counted`` maps an audited table name to the table of ``folder`` that holds its rows.

@@ -106,7 +106,9 @@ PAYMENT_CLEANSING: dict[str, tuple[str, object]] = {
 }
 
 
-def cleanse_columns(df: DataFrame, plan: dict[str, tuple[str, object]] = PAYMENT_CLEANSING, keep=("record_id",)) -> DataFrame:
+def cleanse_columns(
+    df: DataFrame, plan: dict[str, tuple[str, object]] = PAYMENT_CLEANSING, keep=("record_id",)
+) -> DataFrame:
     """Every planned output column from its source column, in one projection."""
     exprs: list[Column] = [fn(F.col(src)).alias(out) for out, (src, fn) in plan.items()]
     return df.select(*keep, *exprs)

@@ -73,7 +73,9 @@ def split_period(spark: SparkSession, folder: str, landing_folder: str = layout.
     return records.split_period(_parsed(spark, folder, landing_folder))
 
 
-def stamp_load_time(spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
+def stamp_load_time(
+    spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER
+) -> DataFrame:
     """The batch load time on every parsed line."""
     return records.stamp_load_time(_parsed(spark, folder, landing_folder), load_ts)
 
@@ -110,7 +112,9 @@ def load_detail(spark: SparkSession, folder: str, load_ts, line_cap: int | None
     return detail.load_detail(files, lines, load_ts, landing_folder, line_cap)
 
 
-def project_columns(spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
+def project_columns(
+    spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER
+) -> DataFrame:
     """The 22 published data columns of a detail batch."""
     files, lines = _landing(spark, folder)
     return detail.project_columns(files, lines, load_ts, landing_folder)
@@ -141,7 +145,9 @@ def validate_detail_lines(spark: SparkSession, folder: str, quarantine_path: str
     return spark.read.parquet(path)
 
 
-def reconcile_control_totals(spark: SparkSession, folder: str, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
+def reconcile_control_totals(
+    spark: SparkSession, folder: str, landing_folder: str = layout.LANDING_FOLDER
+) -> DataFrame:
     """Declared counts of control files against their paired detail files' record counts."""
     files, lines = _landing(spark, folder)
     return profiling.reconcile_control_totals(files, lines, landing_folder)
@@ -175,7 +181,9 @@ def late_movements(spark: SparkSession, folder: str, load_ts, landing_folder: st
     return history.late_movements(load_detail(spark, folder, load_ts, landing_folder=landing_folder))
 
 
-def office_crosswalk_coverage(spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
+def office_crosswalk_coverage(
+    spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER
+) -> DataFrame:
     """Rows per office pair of a detail batch and whether the crosswalk remapped them."""
     return profiling.office_crosswalk_coverage(load_detail(spark, folder, load_ts, landing_folder=landing_folder))
 

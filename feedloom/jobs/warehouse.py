@@ -59,7 +59,9 @@ def read_staged(spark: SparkSession, folder: str, export_folder: str = EXPORT_FO
     return delimited.read_staged(read_table(spark, folder, "export_lines"), export_folder)
 
 
-def write_delimited(spark: SparkSession, folder: str, out_folder: str | None = None, single_file: bool = False) -> DataFrame:
+def write_delimited(
+    spark: SparkSession, folder: str, out_folder: str | None = None, single_file: bool = False
+) -> DataFrame:
     """History written as pipe-delimited text with headers, then read back."""
     out = out_folder or new_work_path(spark, "export")
     write_folder(read_table(spark, folder, "history_published"), out, single_file=single_file)

@@ -50,7 +50,9 @@ def number_lines(
     )
 
 
-def limit_rows(lines: DataFrame, n: int | None, block_lines: int = BLOCK_LINES, file_col: str = "file_name") -> DataFrame:
+def limit_rows(
+    lines: DataFrame, n: int | None, block_lines: int = BLOCK_LINES, file_col: str = "file_name"
+) -> DataFrame:
     """Each file's first ``n`` rows by ``line_no``, as a trial load takes them; ``None`` keeps all."""
     if n is None:
         return lines

@@ -49,10 +49,11 @@ def append_audit_rows(audit: DataFrame, rows: DataFrame, logged_at=None) -> Data
     """
     start = audit.agg(F.max("audit_id")).first()[0]
     start = 0 if start is None else start
+    logged = F.localtimestamp() if logged_at is None else F.lit(_ts_text(logged_at)).cast("timestamp_ntz")
     stamped = rows.select(
         (F.lit(start + 1) + F.monotonically_increasing_id()).alias("audit_id"),
         *[F.col(c) for c in AUDIT_COLUMNS if c != "fec_fin"],
-        (F.localtimestamp() if logged_at is None else F.lit(_ts_text(logged_at)).cast("timestamp_ntz")).alias("fec_fin"),
+        logged.alias("fec_fin"),
     )
     return stamped.select("audit_id", *AUDIT_COLUMNS)
 

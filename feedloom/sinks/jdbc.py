@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, partitions: int | None = None) -> None:
+def append_jdbc(
+    df: DataFrame, url: str, table: str, properties: dict | None = None, partitions: int | None = None
+) -> None:
     """Insert rows by column name into an existing relational table; never replaces rows.
 
     Spark names every column in its INSERT statements, so the table may declare its
