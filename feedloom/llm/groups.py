@@ -30,7 +30,8 @@ def cells(members: DataFrame, key: str, blocks: Column, *payload: str) -> DataFr
 
     A group is cut into ``blocks`` blocks by a hash of the id, and a cell holds two of them
     (or the only one).  So no cell grows with the group: a larger group makes more cells.
-    Returns one row per cell with ``rows``, an array of structs of id and ``payload``.
+    Returns one row per cell: its two blocks ``i`` and ``j``, and ``rows``, an array of structs of
+    id, block (``own``) and ``payload``.
     """
     own = F.pmod(F.xxhash64("id", F.lit(2)), F.col("_blocks"))
     pairs = F.transform(
@@ -45,8 +46,8 @@ def cells(members: DataFrame, key: str, blocks: Column, *payload: str) -> DataFr
         .withColumn("_own", own)
         .withColumn("_cell", F.explode(F.when(F.col("_blocks") <= 1, single).otherwise(other)))
         .groupBy(key, "_cell")
-        .agg(F.collect_list(F.struct("id", *payload)).alias("rows"))
-        .select("rows")
+        .agg(F.collect_list(F.struct("id", F.col("_own").alias("own"), *payload)).alias("rows"))
+        .select("_cell.i", "_cell.j", "rows")
     )
 
 
