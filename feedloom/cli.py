@@ -57,7 +57,9 @@ def _run_job(spark: SparkSession, args) -> None:
     jobs = available_jobs()
     if args.job not in jobs:
         raise SystemExit(f"unknown job {args.job}; known: {', '.join(sorted(jobs))}")
+    kinds = inspect.signature(jobs[args.job]).parameters
     params = dict(p.split("=", 1) for p in args.param)
+    params = {k: int(v) if k in kinds and "int" in str(kinds[k].annotation) else v for k, v in params.items()}
     result = jobs[args.job](spark, args.tables, **params)
     result.write.mode("errorifexists").parquet(args.out)
     print(f"wrote {args.job} to {args.out}")

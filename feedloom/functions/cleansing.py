@@ -114,10 +114,9 @@ def implied_decimal(c: Column, scale: int, precision: int = 38, result_scale: in
     Readable text is an optional sign, ASCII digits and at most one '.' with digits; other
     text, empty text and null give null, never an error.
     """
-    readable = c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
-    number = c.try_cast(f"decimal({precision},{result_scale})")
-    divided = F.try_divide(number, F.lit(Decimal(10) ** scale))
-    return F.when(readable, divided.try_cast(f"decimal({precision},{result_scale})"))
+    readable = c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
+    # The exponent moves the point before the text is read, so long amounts keep their digits.
+    return F.when(readable, F.concat(c, F.lit(f"E{-scale}")).try_cast(f"decimal({precision},{result_scale})"))
 
 
 def decode_base62(c: Column, digits: str = BASE62_DIGITS) -> Column:

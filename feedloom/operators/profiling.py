@@ -187,7 +187,7 @@ def reconcile_control_totals(
     )
     declared = read_control_totals(files, lines, folder)
     digits = F.replace(F.col("declared_rows"), F.lit(","), F.lit(""))
-    declared_count = F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint"))
+    declared_count = F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
     out = (
         control.join(declared, "file_name", "left")
         .join(pair, "_stem", "left")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.audit import AUDIT_COLUMNS, audit_failure, audit_table_load
+from feedloom.operators.numbering import enumerate_rows
 from feedloom.sinks.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,16 +43,19 @@ def now() -> dt.datetime:
 
 
 def append_audit_rows(audit: DataFrame, rows: DataFrame, logged_at=None) -> DataFrame:
-    """``rows`` ready to append to ``audit``: ``fec_fin`` set, ids unique and above every id in it.
+    """``rows`` ready to append to ``audit``: ``fec_fin`` set, ids following the highest one in it.
 
-    Ids are the table's highest id plus 1 plus a per-task increasing id: unique and rising,
-    not dense, and the same when a task is retried.
+    Ids rise by one per row, in the order of the steps' start, whatever the number of tasks.
     """
+    return _stamped(audit, enumerate_rows(rows, ["fec_proceso_inicio", "nom_grupo"], "_row"), logged_at)
+
+
+def _stamped(audit: DataFrame, rows: DataFrame, logged_at=None) -> DataFrame:
     start = audit.agg(F.max("audit_id")).first()[0]
     start = 0 if start is None else start
     logged = F.localtimestamp() if logged_at is None else F.lit(_ts_text(logged_at)).cast("timestamp_ntz")
     stamped = rows.select(
-        (F.lit(start + 1) + F.monotonically_increasing_id()).alias("audit_id"),
+        (F.lit(start) + F.col("_row").cast("bigint")).alias("audit_id"),
         *[F.col(c) for c in AUDIT_COLUMNS if c != "fec_fin"],
         logged.alias("fec_fin"),
     )
@@ -75,6 +79,10 @@ class AuditLog:
         self.enabled = enabled and table is not None
         self._step = 0
 
+    def for_run(self, started_at: dt.datetime) -> AuditLog:
+        """The same log for the steps of a run that started at another time."""
+        return AuditLog(self.spark, self.table, self.catalog, replace(self.run, started_at=started_at), self.enabled)
+
     def step(
         self,
         description: str,
@@ -90,20 +98,20 @@ class AuditLog:
         self._step += 1
         code = error_code if error is not None else None
         text = str(error) if error is not None else None
-        outcome = self.spark.createDataFrame(
-            [(self._step, self.run.started_at, started_at, now(), self.run.process_name, table_name, description,
-              self.run.source_name, self.run.user_name, code, text)],
-            STEP_SCHEMA,
-        )
         counts = {table_name: row_count} if table_name and row_count is not None else None
         try:
+            outcome = self.spark.createDataFrame(
+                [(self._step, self.run.started_at, started_at, now(), self.run.process_name, table_name, description,
+                  self.run.source_name, self.run.user_name, code, text)],
+                STEP_SCHEMA,
+            )
             if table_name is None:
                 rows = audit_failure(outcome, self.catalog)
             else:
                 rows = audit_table_load(outcome, self.catalog, counts)
-            rows = rows.drop("step_id")
+            rows = rows.drop("step_id")  # one row
             audit = read_table(self.spark, self.table)
-            append_audit_rows(audit, rows).write.insertInto(self.table)
+            _stamped(audit, rows.withColumn("_row", F.lit(1))).write.insertInto(self.table)
         except Exception as exc:  # logging must never stop the load
             log.warning("audit row for %s not logged: %s", description, exc)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from feedloom import layout
 from feedloom.errors import LoadError
 from feedloom.operators.audit_log import pending_promotions
+from feedloom.operators.records import load_time_text
 from feedloom.plans.auditing import AuditLog, now
 from feedloom.plans.control import control_totals
 from feedloom.plans.detail import load_detail
-from feedloom.plans.publish import append_totals, publish_batch
-from feedloom.sinks.tables import append_rows, history_name, read_table
+from feedloom.plans.publish import append_totals, promote_staged, publish_batch
+from feedloom.session import cut_lineage
+from feedloom.sinks.tables import history_name, read_table
 from feedloom.sources.landing import file_manifest
-from feedloom.sources.text_files import list_files, read_numbered_lines
+from feedloom.sources.text_files import list_files, plain_path, read_numbered_lines
 
 
 @dataclass
@@ -48,12 +50,16 @@ def load_landing_folder(
     started = now()
     try:
         file_manifest(files, target.folder)
-    except LoadError as exc:
-        audit.step("lectura de archivos de carga", None, started, exc, exc.code)
-        raise
-    batch = load_detail(files, lines, load_ts, target.folder, target.line_cap)
+        batch = load_detail(files, lines, load_ts, target.folder, target.line_cap)
+        totals = control_totals(files, lines, load_ts, target.folder)
+    except Exception as exc:
+        code = getattr(exc, "code", "3.1")
+        audit.step("lectura de archivos de carga", None, started, exc, code)
+        if isinstance(exc, LoadError):
+            raise
+        raise LoadError(code, f"reading {target.folder} failed: {exc}") from exc
     publish_batch(spark, batch, target.staging, audit, target.history)
-    append_totals(spark, control_totals(files, lines, load_ts, target.folder), target.totals, audit)
+    append_totals(spark, totals, target.totals, audit)
     return read_table(spark, target.staging)
 
 
@@ -66,32 +72,50 @@ def resume_load(
     audit: AuditLog,
     audit_rows: DataFrame,
 ) -> DataFrame:
-    """Rerun a folder load after a stop between staging and history, without loss or doubling.
+    """Load the folder after a stop, so that history and totals hold every batch exactly once.
+
+    The staged batch is known by its load time, and the tables themselves tell which steps it
+    still lacks: it is appended to history if history has no row of that time, and its control
+    totals are appended if the totals table has none.  The log isn't asked, so neither an old
+    pending run nor a run that stopped before it could log changes what is loaded; it only
+    names the run under which the missing steps are logged.  If ``load_ts`` is another batch,
+    the folder is then loaded as usual.
 
-    When the audit log shows a run that staged this table but never reached history, the
-    staged batch is the one to promote: it is appended only if history holds none of its
-    rows yet (its load time identifies the batch), so a run that wrote history but died
-    before logging it is not appended twice.  With nothing pending the folder loads as usual.
-    Returns the rows this rerun appended to history (none when the batch was already there).
+    Returns the rows that this call appended to history.
     """
-    staging_table = target.staging.split(".", 1)[-1]
-    pending = pending_promotions(audit_rows).where(F.col("nom_tabla") == staging_table)
-    if pending.isEmpty() or not spark.catalog.tableExists(target.staging):
+    wanted = load_time_text(load_ts)
+    staged = read_table(spark, target.staging) if spark.catalog.tableExists(target.staging) else None
+    first = staged.select("fecha_carga").first() if staged is not None else None
+    if first is None:
         return load_landing_folder(spark, files, lines, target, load_ts, audit)
-    staged = read_table(spark, target.staging)
-    batch_times = staged.select("fecha_carga").distinct()
-    history = read_table(spark, target.history)
-    already = history.join(batch_times, "fecha_carga", "left_semi").limit(1).count() > 0
-    if already:
-        return staged.limit(0)
-    started = now()
-    try:
-        append_rows(staged, target.history)
-    except Exception as exc:
-        audit.step("history", target.history, started, exc, "1.0")
-        raise LoadError("1.0", f"promotion to {target.history} failed: {exc}") from exc
-    audit.step("history", target.history, started, row_count=read_table(spark, target.history).count())
-    return read_table(spark, target.staging)
+    batch = first["fecha_carga"]
+    stopped = _stopped_run(audit, audit_rows, target.staging, batch)
+    lacking = _has_none(read_table(spark, target.history), "fecha_carga", batch)
+    if lacking:
+        promote_staged(spark, target.staging, stopped, target.history)
+    if _has_none(read_table(spark, target.totals), "load_time", batch):
+        # Files that came after a batch was loaded belong to a later one.
+        then = files if batch == wanted else files.where(F.col("modified_at") <= F.lit(batch).cast("timestamp_ntz"))
+        totals = control_totals(then, lines, batch, target.folder)
+        if not totals.isEmpty():
+            append_totals(spark, totals, target.totals, stopped)
+    if batch != wanted:
+        finished = cut_lineage(staged) if lacking else None
+        loaded = load_landing_folder(spark, files, lines, target, load_ts, audit)
+        return loaded.union(finished) if lacking else loaded
+    return staged if lacking else staged.limit(0)
+
+
+def _has_none(table: DataFrame, column: str, value: str) -> bool:
+    return table.where(F.col(column) == value).isEmpty()
+
+
+def _stopped_run(audit: AuditLog, audit_rows: DataFrame, staging: str, batch: str) -> AuditLog:
+    """The log of the run that staged ``batch``, or ``audit`` when no pending run started then."""
+    start = F.lit(batch).cast("timestamp_ntz")
+    runs = pending_promotions(audit_rows).where((F.col("nom_tabla") == staging.split(".", 1)[-1]) & (F.col("fec_inicio") == start))
+    run = runs.select("fec_inicio").first()
+    return audit if run is None else audit.for_run(run["fec_inicio"])
 
 
 def load_text_folder(spark: SparkSession, target: FolderLoad, load_ts, audit: AuditLog) -> DataFrame:
@@ -100,10 +124,8 @@ def load_text_folder(spark: SparkSession, target: FolderLoad, load_ts, audit: Au
     The folder's files are listed with their sizes and times (zero-byte files included)
     and their lines numbered exactly by split offsets, then the folder load runs on them.
     """
-    files = list_files(spark, target.folder, recursive=False)
-    listed = [r["file_path"] for r in files.where(F.col("size_bytes") > 0).select("file_path").collect()]
-    if listed:
-        lines = read_numbered_lines(spark, listed, target.encoding)
-    else:
-        lines = spark.createDataFrame([], "file_path string, line_no bigint, line string")
+    folder = target.folder
+    target = replace(target, folder=plain_path(target.folder))
+    files = list_files(spark, folder, recursive=False)
+    lines = read_numbered_lines(spark, folder, target.encoding, "*.[tT][xX][tT]")
     return load_landing_folder(spark, files, lines, target, load_ts, audit)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom import LoadError, layout
+from feedloom.functions.cleansing import implied_decimal
 from feedloom.plans import auditing, folder
 from feedloom.sinks import tables
+from feedloom.sources import text_files
 from landing_fixtures import GOLDEN_CONTROL, GOLDEN_DETAIL
 
 AUDIT_SCHEMA = (
@@ -74,3 +76,74 @@ def test_empty_real_folder_fails_with_ingest_code(spark):
     assert err.value.code == "3.2"
     failures = tables.read_table(spark, "te_folder.auditoria").where(F.col("des_capa") == "la").collect()
     assert len(failures) == 1 and failures[0]["num_error"] == 3
+
+
+def _landing(root, name, files):
+    """Made-up deliveries in a new folder."""
+    landing = os.path.join(root, name) + "/"
+    os.makedirs(landing)
+    for file, text in files.items():
+        with open(landing + file, "w") as fh:
+            fh.write("\n".join(text) + "\n")
+    return landing
+
+
+def test_file_names_with_special_characters_load_unchanged(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = ["EACEMEX_20230524_a+b.txt", "EACEMEX_20230524_5%.txt", "EACEMEX_20230524_[1].txt", "EACEMEX_20230524_año 1.txt"]
+    landing = _landing(root, "landing", dict.fromkeys(names, GOLDEN_DETAIL))
+    log = _tables(spark, root)
+    target = folder.FolderLoad(staging="lt_folder.carga", totals="te_folder.totales", folder=landing)
+    assert folder.load_text_folder(spark, target, "2023-05-24 10:00:00", log).count() == 8 * len(names)
+    assert {r["file_name"] for r in text_files.list_files(spark, landing).collect()} == set(names)
+
+
+def test_paths_lose_scheme_and_host():
+    assert text_files.plain_path("hdfs://name:8020/data/landing/") == "/data/landing/"
+    assert text_files.plain_path("file:///data/x") == text_files.plain_path("/data/x") == "/data/x"
+
+
+@pytest.mark.parametrize("stopped_after", ["staging", "history", "totals"])
+def test_resumed_loads_hold_every_batch_once(spark, stopped_after):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = _landing(root, "landing", {"EACEMEX_20230524_1.txt": GOLDEN_DETAIL, "RESUMEN_20230524_1.txt": GOLDEN_CONTROL})
+    os.utime(landing + "RESUMEN_20230524_1.txt", (1684900000, 1684900000))
+    log = _tables(spark, root)
+    target = folder.FolderLoad(staging="lt_folder.carga", totals="te_folder.totales", folder=landing)
+    first, second = "2023-05-24 10:00:00", "2023-05-25 10:00:00"
+    rows = folder.load_text_folder(spark, target, first, log).count()
+    if stopped_after != "totals":  # undo what the stopped run had not done yet
+        tables.overwrite_table(spark.createDataFrame([], TOTALS_SCHEMA), "te_folder.totales")
+    if stopped_after == "staging":
+        published = ", ".join(f"{c} string" for c in layout.PUBLISHED_COLUMNS)
+        tables.overwrite_table(spark.createDataFrame([], published), "te_folder.carga")
+    files, lines = text_files.list_files(spark, landing), text_files.read_numbered_lines(spark, landing)
+    for load_ts in (first, first, second, second):
+        audit = tables.read_table(spark, "te_folder.auditoria")
+        folder.resume_load(spark, files, lines, target, load_ts, log, audit)
+    history = tables.read_table(spark, "te_folder.carga").groupBy("fecha_carga").count().collect()
+    assert sorted(r["count"] for r in history) == [rows, rows]
+    totals = tables.read_table(spark, "te_folder.totales").groupBy("load_time").count().collect()
+    assert sorted(r["count"] for r in totals) == [1, 1]
+
+
+def test_unreadable_file_list_and_misnamed_staging_are_audited_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = _landing(root, "landing", {"EACEMEX_20230524_1.txt": GOLDEN_DETAIL})
+    log = _tables(spark, root)
+    files, lines = text_files.list_files(spark, landing), text_files.read_numbered_lines(spark, landing)
+    good = folder.FolderLoad(staging="lt_folder.carga", totals="te_folder.totales", folder=landing)
+    misnamed = folder.FolderLoad(staging="xx_folder.carga", totals="te_folder.totales", folder=landing)
+    cases = [(files.drop("file_name"), lines, good), (files, lines.drop("line"), good), (files, lines, misnamed)]
+    for n, (some_files, some_lines, target) in enumerate(cases, 1):
+        with pytest.raises(LoadError):
+            folder.load_landing_folder(spark, some_files, some_lines, target, "2023-05-24 10:00:00", log)
+        audit = tables.read_table(spark, "te_folder.auditoria")
+        assert audit.where("des_estatus = 'ERROR'").count() == audit.count() == n
+    assert [r["audit_id"] for r in audit.orderBy("audit_id").collect()] == [1, 2, 3]
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("123",), ("123\r",), ("1" * 28,), ("-5.5",)], "amount string")
+    got = [r[0] for r in rows.select(implied_decimal(F.col("amount"), 2).cast("string")).collect()]
+    assert got == ["1.230000000000", None, "1" * 26 + ".110000000000", "-0.055000000000"]
