@@ -95,6 +95,7 @@ def paragraphs(column: pa.Array) -> Paragraphs:
     data, offsets = text_bytes(column)
     words = split_words(column, lower=True)
     breaks = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
+    breaks = breaks[breaks < len(data)]
     line = np.searchsorted(breaks, words.starts, "right") - 1
     grams, value = [], words.hashes
     for size in (1, 2, 3):
