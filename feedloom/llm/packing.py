@@ -9,14 +9,15 @@ and each piece finds its place in it by its rank among those of its length.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,58 +29,30 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 _PLACES = "length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long"
 
-# Byte-level BPE never joins characters across these pieces, so each is encoded on its own
-# and remembered.  White space is Unicode's, which differs from Python's \s.
-_WHITE = "\t-\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-_PIECES = re.compile(f"[{_WHITE}]+(?![^{_WHITE}])| ?[^{_WHITE}]+|[{_WHITE}]+")
-_CUT = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
-_CUT_CHARS = 1 << 20
-_REMEMBERED = 300_000
-
-
-class PieceEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, with frequent pieces remembered."""
-
-    def __init__(self, tokenizer: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # a text that spells one is ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        found, at = [], 0
-        while at < len(text):
-            cut = _CUT.search(text, at + _CUT_CHARS)
-            to = cut.start() if cut else len(text)
-            pieces = _PIECES.findall(text, at, to)
-            new = list(set(pieces) - self.known.keys())
-            if new:
-                if len(self.known) > _REMEMBERED:
-                    self.known.clear()
-                    new = list(set(pieces))
-                for piece, one in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    self.known[piece] = np.array(one.ids, "<u4").tobytes()
-            found.append(b"".join(map(self.known.__getitem__, pieces)))
-            at = to
-        return b"".join(found)
-
-
-def _cut(tokenizer: str, size: int):
+# How byte-level BPE splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_tokenizer(ranks: bytes) -> tiktoken.Encoding:
+    """Tokenizer for the lines of a rank file: a base64 token and its id."""
+    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens={})
+
+
+def _cut(ranks: bytes, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, part = PieceEncoder(tokenizer), defaultdict(int), TaskContext.get().partitionId()
+        tokenizer, seen, part = byte_tokenizer(ranks), defaultdict(int), TaskContext.get().partitionId()
         for batch in slices(batches):
             rows, pieces = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = encoder.encode(text or "") + np.array([END_ID], "<u4").tobytes()
+                ids = np.append(tokenizer.encode_to_numpy(text or "", disallowed_special=()), END_ID).astype("<u4").tobytes()
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start : 4 * (start + size)]
                     length = len(piece) // 4
-                    rows.append((doc_id, start, length, zlib.crc32(piece), total, part, ranks[length]))
+                    rows.append((doc_id, start, length, zlib.crc32(piece), total, part, seen[length]))
                     pieces.append(piece)
-                    ranks[length] += 1
+                    seen[length] += 1
             columns = np.array(rows, np.int64).reshape(-1, 7).T
             cut = np.concatenate([[0], np.cumsum(columns[2])]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(cut), pa.array(np.frombuffer(b"".join(pieces), "<u4").astype(np.int32)))
@@ -164,15 +137,15 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> D
     ``sequence_id`` and ``offset``.  Pieces fill a sequence from offset 0 without gaps.  What a
     sequence lacks to ``size`` is for the reader to pad.
 
-    ``tokenizer_file`` is read here and sent to the executors.  Token ids are written once, to
+    ``tokenizer_file`` lists byte tokens and their ranks.  It is read here and sent to the executors.  Token ids are written once, to
     the work folder; only piece lengths are gathered, one count for each length.
     """
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer = f.read()
+    with open(tokenizer_file, "rb") as f:
+        ranks = f.read()
     path = new_work_path(spark, "pieces")
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _cut(tokenizer, size),
+        _cut(ranks, size),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part long, part_rank long, ids array<int>",
     ).write.option("compression", "zstd").parquet(path)
     pieces = spark.read.parquet(path)
@@ -198,7 +171,7 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> D
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Place of every piece of the ``documents`` table in ``folder``, without the ids.
 
-    The tokenizer defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    The tokenizer defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
-    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(spark.read.parquet(f"{folder}/documents.parquet"), file).drop("ids")
