@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.llm.words import Words, inside, mix, owners, runs, slices, split_words
+from feedloom.llm.words import SLICE_BYTES, Words, inside, mix, owners, runs, slices, split_words
 from feedloom.session import cut_lineage
 
 WINDOW_WORDS = 50
@@ -55,6 +55,34 @@ def _blocks(size: int):
     return run
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts, which are shuffled twice."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = [None if x is None else x.encode() for x in batch.column("text").to_pylist()]
+        packed = pa.array([x if x is None else codec.compress(x, asbytes=True) for x in texts], pa.binary())
+        sizes = pa.array([len(x or b"") for x in texts], pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), packed, sizes, batch.column("carried")], ["doc_id", "packed", "size", "carried"]
+        )
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Restore ``text``, a slice of bounded size at a time."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        piece = np.cumsum(sizes) // SLICE_BYTES
+        for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(piece)) + 1):
+            if len(rows):
+                part = batch.slice(rows[0], len(rows))
+                texts = [
+                    x if x is None else codec.decompress(x, int(n), asbytes=True).decode()
+                    for x, n in zip(part.column("packed").to_pylist(), sizes[rows], strict=True)
+                ]
+                yield part.append_column("text", pa.array(texts, pa.string()))
+
+
 def _listed(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """Sorted tagged hashes of a column that lists hashes for each text."""
     column = batch.column(name)
@@ -74,7 +102,7 @@ def _window_hashes(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
 
 def _candidates(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in _unpacked(batches):
             words = split_words(batch.column("text"))
             starts, text, block = _windows(words, size)
             shared = ~_among(_tagged(block, text), _listed(batch, "blocks"))
@@ -86,7 +114,7 @@ def _candidates(size: int):
 
 def _parsed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in _unpacked(batches):
             words = split_words(batch.column("text"))
             starts, text, block = _windows(words, size)
             shared = ~_among(_tagged(block, text), _listed(batch, "blocks"))
@@ -146,16 +174,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, carry:
     """
     carried = F.struct(F.lit(None).cast("int").alias("_"), *carry).alias("carried")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), carried)
-    texts = docs.drop("carried")
-    blocks = texts.mapInArrow(_blocks(window), "hash long, doc_id long")
+    packing = StructType.fromDDL("doc_id long, packed binary, size long").add(docs.schema["carried"])
+    packed = docs.mapInArrow(_pack, packing)
+    blocks = docs.drop("carried").mapInArrow(_blocks(window), "hash long, doc_id long")
     once = (
         blocks.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
     )
     known = cut_lineage(once.groupBy("doc_id").agg(F.collect_list("hash").alias("blocks")))
-    windows = texts.join(known, "doc_id", "left").mapInArrow(_candidates(window), "hash long, doc_id long")
+    windows = packed.drop("carried").join(known, "doc_id", "left").mapInArrow(_candidates(window), "hash long, doc_id long")
     firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
     firsts = cut_lineage(firsts.groupBy("doc_id").agg(F.collect_list("hash").alias("firsts")))
-    told = docs.join(known, "doc_id", "left").join(firsts, "doc_id", "left")
+    told = packed.join(known, "doc_id", "left").join(firsts, "doc_id", "left")
     result = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
     return told.mapInArrow(_parsed(window), result.add(docs.schema["carried"]))
 
