@@ -54,6 +54,17 @@ def read_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.read_delimited(read_table(spark, folder, "export_lines"))
 
 
+def read_headerless(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
+    """Every line of the export files, their first lines included, as columns named by position."""
+    return delimited.read_delimited(read_table(spark, folder, "export_lines"), sep, header=False)
+
+
+def file_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows staged, appended and declared for each load time, to spot partial or repeated loads."""
+    names = ("publish_audit", "history_published", "totals_published")
+    return history.load_time_counts(*(read_table(spark, folder, n) for n in names))
+
+
 def read_staged(spark: SparkSession, folder: str, export_folder: str = EXPORT_FOLDER) -> DataFrame:
     """One export folder as the staging loader receives it."""
     return delimited.read_staged(read_table(spark, folder, "export_lines"), export_folder)

@@ -48,3 +48,31 @@ def late_movements(published: DataFrame, min_months: int = 12) -> DataFrame:
     return late.where(F.col("months_late") >= min_months).select(
         "CVE_PATRON", "CREDITO", "PERIODO", "ANIO_CORTE", "MES_CORTE", F.col("months_late").cast("int")
     )
+
+
+def load_time_counts(audit: DataFrame, history: DataFrame, totals: DataFrame, table: str = "carga_movtos") -> DataFrame:
+    """What each load staged, appended to history and had declared, by load time.
+
+    ``staged_rows`` comes from the load's last successful staging row in the audit log (null
+    without one), ``appended_rows`` counts its rows in history, and ``declared_rows`` adds up the
+    readable counts of its control files (null without any).
+    """
+    staged = (
+        audit.where((F.col("nom_tabla") == table) & (F.col("des_capa") == "lt") & (F.col("des_estatus") == "OK"))
+        .groupBy(F.date_format("fec_inicio", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("load_time"))
+        .agg(F.max_by("num_registros", F.struct("fec_proceso_fin", "audit_id")).alias("staged_rows"))
+    )
+    appended = history.groupBy(F.col("fecha_carga").alias("load_time")).agg(F.count(F.lit(1)).alias("appended"))
+    digits = F.replace("declared_rows", F.lit(","), F.lit(""))
+    declared = totals.groupBy("load_time").agg(
+        F.sum(F.when(digits.rlike(r"^[0-9]{1,18}\z"), digits.try_cast("bigint"))).alias("declared_rows")
+    )
+    both = staged.join(appended, "load_time", "full").join(declared, "load_time", "full")
+    rows = F.coalesce("appended", F.lit(0))
+    outcome = (
+        F.when(F.col("staged_rows").isNull(), "unknown")
+        .when(rows == F.col("staged_rows"), "complete")
+        .when(rows < F.col("staged_rows"), "partial")
+        .otherwise("repeated")
+    )
+    return both.select("load_time", "staged_rows", rows.alias("appended_rows"), "declared_rows", outcome.alias("outcome"))

@@ -14,6 +14,7 @@ _ROOT = Path(__file__).parent
 
 # Query name -> SQL file, relative to the package.
 SQL_FILES: dict[str, str] = {
+    "file_load_history": "jobs/load_time_counts.sql",
     "file_manifest": "jobs/listed_text_files.sql",
     "route_files": "jobs/landing_file_kinds.sql",
     "cutoff_from_name": "jobs/detail_file_cutoffs.sql",

@@ -33,20 +33,30 @@ def header_names(lines: DataFrame, sep: str = "|", path_col: str = "export_path"
 
 
 def parse_delimited_lines(
-    lines: DataFrame, names, sep: str = "|", keep=()
+    lines: DataFrame, names, sep: str = "|", keep=(), header: bool = True
 ) -> DataFrame:
-    """Split each data line into string columns ``names``, by the CSV rules of the file reader."""
+    """Split each data line into string columns ``names``, by the CSV rules of the file reader.
+
+    Without ``header``, line 1 of a file is data too.
+    """
     schema = ", ".join(f"`{n}` string" for n in names)
     options = {"sep": sep, **READ_OPTIONS}
-    data = lines.where(F.col("line_no") != 1)
+    data = lines.where(F.col("line_no") != 1) if header else lines
     parsed = data.select(*keep, F.from_csv(F.col("line"), schema, options).alias("_r"))
     return parsed.select(*keep, *[F.col("_r")[n].alias(n) for n in names])
 
 
 def read_delimited(lines: DataFrame, sep: str = "|", header: bool = True) -> DataFrame:
-    """Every data line of a table of export lines, columns named by the files' header."""
+    """Every data line of a table of export lines, columns named by the files' header.
+
+    Without ``header`` every line is data, columns are named ``_c0``, ``_c1`` and so on, and there are
+    as many as the widest first line of a file has fields; lines of white space give no row.
+    """
     if not header:
-        raise LoadError("2.2", "line tables without a header need explicit names: use parse_delimited_lines")
+        written = lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
+        fields = F.size(F.split(F.regexp_replace("line", '"[^"]*"', ""), rf"\Q{sep}\E", -1))
+        width = lines.where("line_no = 1").agg(F.max(fields)).first()[0] or 1
+        return parse_delimited_lines(written, [f"_c{i}" for i in range(width)], sep, header=False)
     return parse_delimited_lines(lines, header_names(lines, sep), sep)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from feedloom import LoadError, layout
 from feedloom.functions.cleansing import implied_decimal
-from feedloom.plans import auditing, folder
+from feedloom.plans import auditing, folder, publish
 from feedloom.sinks import tables
 from feedloom.sources import text_files
+from feedloom.sources.delimited import read_delimited
 from landing_fixtures import GOLDEN_CONTROL, GOLDEN_DETAIL
 
 AUDIT_SCHEMA = (
@@ -147,3 +148,25 @@ def test_numbers_end_where_the_text_ends(spark):
     rows = spark.createDataFrame([("123",), ("123\r",), ("1" * 28,), ("-5.5",)], "amount string")
     got = [r[0] for r in rows.select(implied_decimal(F.col("amount"), 2).cast("string")).collect()]
     assert got == ["1.230000000000", None, "1" * 26 + ".110000000000", "-0.055000000000"]
+
+
+def test_own_statement_takes_the_place_of_the_append(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = _tables(spark, root)
+    published = ", ".join(f"{c} string" for c in layout.PUBLISHED_COLUMNS)
+    batch = spark.createDataFrame([tuple("abc" for _ in layout.PUBLISHED_COLUMNS)] * 3, published)
+    statement = "INSERT INTO te_folder.carga SELECT DISTINCT * FROM lt_folder.carga"
+    publish.publish_batch(spark, batch, "lt_folder.carga", log, statement=statement)
+    assert tables.read_table(spark, "te_folder.carga").count() == 1
+    with pytest.raises(LoadError):
+        publish.publish_batch(spark, batch, "lt_folder.carga", log, statement="INSERT INTO te_folder.none SELECT 1")
+    audit = tables.read_table(spark, "te_folder.auditoria").orderBy("audit_id").collect()
+    assert [(r["des_capa"], r["des_estatus"], r["num_registros"]) for r in audit][:3] == [("lt", "OK", 3), ("te", "OK", 1), ("lt", "OK", 3)]
+    assert len(audit) == 4 and audit[3]["des_estatus"] == "ERROR"
+
+
+def test_lines_without_a_header_are_all_data(spark):
+    lines = [("f", 1, "a||'x"), ("f", 2, '"b|c"|  d |e|extra'), ("f", 3, " \t"), ("f", 4, "a||'x")]
+    rows = read_delimited(spark.createDataFrame(lines, "export_path string, line_no long, line string"), header=False)
+    assert rows.columns == ["_c0", "_c1", "_c2"]
+    assert sorted(map(tuple, rows.collect())) == [("a", None, "'x"), ("a", None, "'x"), ("b|c", "  d ", "e")]
