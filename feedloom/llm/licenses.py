@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.words import mix, owners, slices, split_words, text_bytes
+from feedloom.llm.words import mix, slices, split_words, text_bytes
 
 # Licence families and the wordings by which a document names or grants them.
 NOTICES = {
@@ -65,7 +65,7 @@ NOTICES = {
         "Licensed under the Mozilla Public License 2.0.",
     ],
 }
-UNKNOWN, NONE = "unknown", ""
+UNKNOWN, NONE = "unknown", "none"
 FAMILIES = sorted(NOTICES)
 # Words that licence notices of other families are made of; these train the unknown class.
 OTHER_NOTICES = [
