@@ -1,125 +1,113 @@
 """Document scores by the cross-entropy difference of two n-gram language models.
 
 A target model is counted over chosen documents and a background model over all of them.
-Both are bigram models, smoothed by their unigrams, over one vocabulary: word hashes cut to
-``VOCABULARY`` ids, so no word is unknown to either.  A document's score is the mean loss of a
-word under the target model less that under the background model: the lower, the more the
-document reads like the target.  A document's own counts are taken out of a model before the
-model scores it; otherwise the target's documents would be recognised, not judged.
+Both are bigram models, smoothed by their unigrams, over one vocabulary: every word of the
+corpus.  A document's score is the mean loss of a word under the target model less that under
+the background model: the lower, the more the document reads like the target.  A document's
+own counts are taken out of a model before the model scores it; otherwise the target's
+documents would be recognised, not judged.
+
+The models grow with the corpus, so no task or driver ever holds one.  Documents are dealt into
+blocks of bounded size, and each block is told the counts of the words and pairs it shares
+with other blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.words import Words, inside, mix, owners, slices, split_words
-from feedloom.session import broadcast_if_small
+from feedloom.llm.words import inside, owners, runs, slices, split_words
+from feedloom.session import broadcast_if_small, cut_lineage
 
-# Word ids, and counters that hashed word pairs share.  These fix the size of a model.
-VOCABULARY, PAIRS = 1 << 18, 1 << 21
+# Bytes of text in a block, unless a single text is longer.
+BLOCK_BYTES = 4 << 20
 # Weight of the unigram estimate, in observations.
 PRIOR = 5.0
+_SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
 
-def _ids(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Id of each word, start of each pair inside one text, and the pair's counter."""
-    ids = words.hashes & np.uint64(VOCABULARY - 1)
-    starts = np.flatnonzero(inside(words.bounds, 2))
-    pairs = mix(ids[starts] * np.uint64(VOCABULARY) + ids[starts + 1] + np.uint64(1)) & np.uint64(PAIRS - 1)
-    return ids.astype(np.int64), starts, pairs.astype(np.int64)
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one compressed row of the documents of each block."""
+    first = TaskContext.get().partitionId() << 32
+    for at, batch in enumerate(slices(batches, limit=BLOCK_BYTES)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(batch)
+        yield pa.RecordBatch.from_arrays([pa.array([first + at]), pa.array([sink.getvalue().to_pybytes()])], ["block", "packed"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task's documents: words first, then pairs, for all and for the target."""
-    counts = np.zeros((2, VOCABULARY + PAIRS), np.int64)
-    for batch in slices(batches):
-        words = split_words(batch.column("text"), lower=True)
-        ids, starts, pairs = _ids(words)
-        chosen = batch.column("chosen").to_numpy(zero_copy_only=False)[owners(words.bounds)]
-        for row, keep in ((0, slice(None)), (1, chosen)):
-            for at in (ids[keep], VOCABULARY + pairs[keep if row == 0 else chosen[starts]]):
-                keys, times = np.unique(at, return_counts=True)
-                counts[row, keys] += times
-    found = np.flatnonzero(counts[0])
-    for at in range(0, len(found), 1 << 18):
-        keys = found[at : at + (1 << 18)]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, counts[:, keys])], ["key", "n", "n_target"])
+class Block:
+    """Words and word pairs of a block's documents.
 
+    ``keys`` are their distinct hashes, even for words and odd for pairs; ``place`` finds the key of
+    each word, then of each pair, and ``own`` tells how often it occurs in its own text.
+    """
 
-class NgramModel:
-    """Smoothed bigram probabilities from word and pair counts."""
-
-    def __init__(self, counts: np.ndarray) -> None:
-        self.words = counts[:VOCABULARY].astype(np.float32)
-        self.pairs = counts[VOCABULARY:].astype(np.float32)
-        self.total = float(counts[:VOCABULARY].sum())
-
-    def losses(self, text: "ScoredText", counted: np.ndarray) -> np.ndarray:
-        """Loss of each word in nats, given the word before it in its text, if any.
-
-        ``counted`` tells for each word whether the model was counted over its text as well.
+    def __init__(self, packed: bytes, pairs: bool = True) -> None:
+        self.docs = pa.ipc.open_stream(packed).read_next_batch()
+        self.chosen = self.docs.column("chosen").to_numpy(zero_copy_only=False)
+        words = split_words(self.docs.column("text"), lower=True)
+        self.sizes, self.word_text = words.counts(), owners(words.bounds)
+        self.starts = np.flatnonzero(inside(words.bounds, 2)) if pairs else np.zeros(0, np.int64)
+        self.text = np.concatenate([self.word_text, self.word_text[self.starts]])
+        odd, two = np.uint64(1), runs(words.hashes, 2)[self.starts] if pairs else words.hashes[:0]
+        self.keys, self.place = np.unique(np.concatenate([words.hashes & ~odd, two | odd]), return_inverse=True)
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key occurs in the block, and in its chosen documents."""
+        size = len(self.keys)
+        return np.bincount(self.place, minlength=size), np.bincount(self.place[self.chosen[self.text]], minlength=size)
+
+    def own(self) -> np.ndarray:
+        _, back, times = np.unique(self.text * len(self.keys) + self.place, return_inverse=True, return_counts=True)
+        return times[back]
+
+    def losses(self, counts: np.ndarray, own: np.ndarray, counted: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+        """Mean loss of each text's words in nats; NaN for a text without words.
+
+        ``counts`` has the model's count of each key, ``counted`` whether it was counted over a text.
         """
-        starts = text.starts
-        words = self.words[text.ids] - counted * text.own_words
-        chance = (words + 1) / (self.total - counted * text.size + VOCABULARY)
-        pairs = self.pairs[text.pairs] - counted[starts] * text.own_pairs
-        after = (pairs + PRIOR * chance[starts + 1]) / (words[starts] + PRIOR)
-        chance[starts + 1] = np.minimum(after, 1)  # shared counters may add up to more
-        return -np.log(chance)
-
-
-class ScoredText:
-    """Ids of some texts' words and pairs, with how often each occurs in its own text."""
-
-    def __init__(self, words: Words) -> None:
-        at = owners(words.bounds)
-        self.ids, self.starts, self.pairs = _ids(words)
-        self.own_words = _repeats(at * VOCABULARY + self.ids)
-        self.own_pairs = _repeats(at[self.starts] * PAIRS + self.pairs)
-        self.size = words.counts()[at]
+        left = counts[self.place] - counted[self.text] * own
+        words, pairs = np.split(left, [len(self.word_text)])
+        chance = (words + 1) / (total - counted * self.sizes + vocabulary)[self.word_text]
+        chance[self.starts + 1] = (pairs + PRIOR * chance[self.starts + 1]) / (words[self.starts] + PRIOR)
+        sums = np.bincount(self.word_text, -np.log(chance), len(self.sizes))
+        return np.where(self.sizes > 0, sums / np.maximum(self.sizes, 1), np.nan)
 
 
-def _repeats(keys: np.ndarray) -> np.ndarray:
-    _, back, times = np.unique(keys, return_inverse=True, return_counts=True)
-    return times[back]
+def _tally(pairs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the words of each block, and its word pairs if asked to."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, packed in zip(batch.column("block").to_pylist(), batch.column("packed"), strict=True):
+                block = Block(packed.as_py(), pairs)
+                columns = [block.keys.view(np.int64), np.full(len(block.keys), number), *block.counts()]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "block", "n", "n_target"])
 
-def train(docs: DataFrame) -> tuple[NgramModel, NgramModel]:
-    """Background and target model over all ``docs``; ``chosen`` marks the target's documents.
-
-    Each task counts its documents, Spark adds the counts up, and the driver gets one row for
-    each counter, ``VOCABULARY + PAIRS`` at most.
-    """
-    counted = docs.select("text", "chosen").mapInArrow(_count, "key long, n long, n_target long")
-    sums = counted.groupBy(F.col("key").cast("int")).agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow()
-    models = []
-    for name in ("n", "n_target"):
-        counts = np.zeros(VOCABULARY + PAIRS, np.int64)
-        counts[sums.column(0).to_numpy()] = sums.column(name).to_numpy()
-        models.append(NgramModel(counts))
-    return models[0], models[1]
+    return run
 
 
-def _score(background: NgramModel, target: NgramModel):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = split_words(batch.column("text"), lower=True)
-            at, size = owners(words.bounds), words.counts()
-            text, chosen = ScoredText(words), batch.column("chosen").to_numpy(zero_copy_only=False)[at]
-            losses = [
-                np.where(size > 0, np.bincount(at, m.losses(text, own), len(size)) / np.maximum(size, 1), np.nan)
-                for m, own in ((target, chosen), (background, np.ones(len(at), bool)))
-            ]
-            columns = [pa.array(x, from_pandas=True) for x in (*losses, losses[0] - losses[1])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(size), *columns],
-                ["doc_id", "n_words", "target_loss", "background_loss", "score"],
-            )
+def _score(total: int, total_target: int, vocabulary: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(blocks: pa.Table, shared: pa.Table) -> pa.Table:
+        block = Block(blocks.column("packed")[0].as_py())
+        own, (background, target) = block.own(), block.counts()
+        at = np.searchsorted(block.keys, shared.column("key").to_numpy().view(np.uint64))
+        background[at], target[at] = shared.column("n").to_numpy(), shared.column("n_target").to_numpy()
+        everywhere = np.ones(len(block.sizes), bool)
+        like_target = block.losses(target, own, block.chosen, total_target, vocabulary)
+        like_all = block.losses(background, own, everywhere, total, vocabulary)
+        losses = [pa.array(x, from_pandas=True) for x in (like_target, like_all, like_target - like_all)]
+        return pa.table(
+            [block.docs.column("doc_id"), pa.array(block.sizes), *losses],
+            names=["doc_id", "n_words", "target_loss", "background_loss", "score"],
+        )
 
     return run
 
@@ -132,13 +120,25 @@ def score_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     nats a word) and ``score``, their difference.  A text that is null or has no word has null
     losses and score.  Without target documents the target model knows no word, and scores
     only tell how common a document's words are.
+
+    A word or pair has one row for each block that holds it, however often it occurs there, and
+    those found in one block only are never sent back.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     picked = chosen.select(F.col("doc_id").cast("long")).distinct().withColumn("chosen", F.lit(True))
     marked = docs.join(broadcast_if_small(picked), "doc_id", "left").withColumn("chosen", F.coalesce("chosen", F.lit(False)))
-    return marked.mapInArrow(
-        _score(*train(marked)), "doc_id long, n_words long, target_loss double, background_loss double, score double"
+    blocks = cut_lineage(marked.mapInArrow(_deal, "block long, packed binary"))
+    tallies = "key long, block long, n long, n_target long"
+    words = blocks.mapInArrow(_tally(pairs=False), tallies).groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+    size = words.agg(F.sum("n"), F.sum("n_target"), F.count(F.lit(1))).first()
+    same = Window.partitionBy("key")
+    shared = (
+        blocks.mapInArrow(_tally(pairs=True), tallies)
+        .select("key", "block", *(F.sum(c).over(same).alias(c) for c in ("n", "n_target")), F.count(F.lit(1)).over(same).alias("blocks"))
+        .where("blocks > 1")
+        .drop("blocks")
     )
+    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_score(*(x or 0 for x in size)), _SCORES)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

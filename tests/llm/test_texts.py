@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -163,3 +164,36 @@ def test_scores_tell_target_documents_that_training_saw_from_others(spark, docum
     odd = {r["n_words"]: r["score"] for r in scoring.score_documents(documents, chosen).collect()}
     assert odd[0] is None and odd[1] is not None
     assert scoring.score_documents(nothing, chosen).count() == 0
+
+
+def _score_by_hand(texts, chosen):
+    words = {i: re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for i, t in texts.items()}
+    words = {i: WORD.findall(t) for i, t in words.items()}
+    vocabulary = len({w for ws in words.values() for w in ws})
+
+    def loss(doc, others):
+        single = Counter(w for i in others for w in words[i])
+        pairs = Counter(p for i in others for p in itertools.pairwise(words[i]))
+        total, before = 0.0, None
+        for w in words[doc]:
+            chance = (single[w] + 1) / (single.total() + vocabulary)
+            if before is not None:
+                chance = (pairs[before, w] + scoring.PRIOR * chance) / (single[before] + scoring.PRIOR)
+            total, before = total - np.log(chance), w
+        return total / len(words[doc])
+
+    return {i: loss(i, chosen - {i}) - loss(i, set(texts) - {i}) for i in texts if words[i]}
+
+
+def test_scores_equal_those_of_models_counted_without_the_document(spark):
+    draw = np.random.default_rng(9)
+    texts = {i: " ".join(draw.choice(["The", "the", "of", "été", *map(str, range(30))], draw.integers(1, 40))) for i in range(60)}
+    texts |= {60: None, 61: "", 62: " \n", 63: "once", 64: texts[0], 65: texts[0]}
+    chosen = {*range(0, 30, 3), 60, 63, 64}
+    # Each partition makes blocks of its own.
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)
+    picked = spark.createDataFrame([(i,) for i in chosen], "doc_id long")
+    got = {r["doc_id"]: r["score"] for r in scoring.score_documents(docs, picked).collect()}
+    want = _score_by_hand(texts, chosen)
+    assert set(got) == set(texts) and {i for i, s in got.items() if s is not None} == set(want)
+    assert all(abs(got[i] - s) < 1e-9 for i, s in want.items())
