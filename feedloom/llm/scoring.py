@@ -8,8 +8,9 @@ own counts are taken out of a model before the model scores it; otherwise the ta
 documents would be recognised, not judged.
 
 The models grow with the corpus, so no task or driver ever holds one.  Documents are dealt into
-blocks of bounded size, and each block is told the counts of the words and pairs it shares
-with other blocks.
+blocks of bounded size.  Each block sends the sorted hashes of its words and pairs, with their
+counts, to as many ranges of hashes as there are blocks; each range adds them up and
+answers with the sums in the order in which it was asked.
 """
 
 from __future__ import annotations
@@ -19,19 +20,36 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.words import inside, owners, runs, slices, split_words
 from feedloom.session import broadcast_if_small, cut_lineage
 
 # Bytes of text in a block, unless a single text is longer.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
+# Bits of a word's or pair's hash.  Of a trillion different ones, one in 300 shares its hash.
+KEY_BITS = 48
 # Weight of the unigram estimate, in observations.
 PRIOR = 5.0
 _SCORES = "doc_id long, n_words long, target_loss double, background_loss double, score double"
 
 
+def _pack(*columns: np.ndarray) -> bytes:
+    """Compress whole numbers by their bytes of equal weight, of which most are zero."""
+    flat = np.concatenate(columns).astype("<i8").view(np.uint8).reshape(-1, 8)
+    return pa.Codec("zstd").compress(flat.T.tobytes(), asbytes=True)
+
+
+def _unpack(rows: pa.Table | pa.RecordBatch, columns: int) -> list[np.ndarray]:
+    """The columns of each row's ``packed``, which have ``size`` numbers each."""
+    codec, out = pa.Codec("zstd"), []
+    for size, packed in zip(rows.column("size").to_pylist(), rows.column("packed").to_pylist(), strict=True):
+        raw = np.frombuffer(codec.decompress(packed, 8 * size * columns, asbytes=True), np.uint8)
+        out.append(raw.reshape(8, -1).T.copy().view("<i8").reshape(columns, size))
+    return out
+
+
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make one compressed row of the documents of each block."""
     first = TaskContext.get().partitionId() << 32
@@ -49,15 +67,16 @@ class Block:
     each word, then of each pair, and ``own`` tells how often it occurs in its own text.
     """
 
-    def __init__(self, packed: bytes, pairs: bool = True) -> None:
+    def __init__(self, packed: bytes) -> None:
         self.docs = pa.ipc.open_stream(packed).read_next_batch()
         self.chosen = self.docs.column("chosen").to_numpy(zero_copy_only=False)
         words = split_words(self.docs.column("text"), lower=True)
         self.sizes, self.word_text = words.counts(), owners(words.bounds)
-        self.starts = np.flatnonzero(inside(words.bounds, 2)) if pairs else np.zeros(0, np.int64)
+        self.starts = np.flatnonzero(inside(words.bounds, 2))
         self.text = np.concatenate([self.word_text, self.word_text[self.starts]])
-        odd, two = np.uint64(1), runs(words.hashes, 2)[self.starts] if pairs else words.hashes[:0]
-        self.keys, self.place = np.unique(np.concatenate([words.hashes & ~odd, two | odd]), return_inverse=True)
+        both = np.concatenate([words.hashes, runs(words.hashes, 2)[self.starts]]) >> np.uint64(65 - KEY_BITS)
+        both = both.astype(np.int64) * 2 + (np.arange(len(both)) >= len(words.hashes))
+        self.keys, self.place = np.unique(both, return_inverse=True)
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         """How often each key occurs in the block, and in its chosen documents."""
@@ -81,26 +100,50 @@ class Block:
         return np.where(self.sizes > 0, sums / np.maximum(self.sizes, 1), np.nan)
 
 
-def _tally(pairs: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the words of each block, and its word pairs if asked to."""
+def _ask(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Steps between the sorted keys of each block, and their counts, cut by range."""
+    width = (1 << KEY_BITS) // ranges + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, packed in zip(batch.column("block").to_pylist(), batch.column("packed"), strict=True):
-                block = Block(packed.as_py(), pairs)
-                columns = [block.keys.view(np.int64), np.full(len(block.keys), number), *block.counts()]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "block", "n", "n_target"])
+                block = Block(packed.as_py())
+                at, counts = block.keys // width, block.counts()
+                cuts = np.flatnonzero(np.diff(at, prepend=-1, append=ranges))
+                parts = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                rows = [_pack(np.diff(block.keys[x], prepend=0), *(c[x] for c in counts)) for x in parts]
+                columns = np.full(len(rows), number), at[cuts[:-1]], np.diff(cuts)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), pa.array(rows, pa.binary())], ["block", "range", "size", "packed"]
+                )
 
     return run
 
 
-def _score(total: int, total_target: int, vocabulary: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def run(blocks: pa.Table, shared: pa.Table) -> pa.Table:
+def _answer(asked: pa.Table) -> pa.Table:
+    """Sums over all blocks for the keys of one range, as each block listed them.
+
+    The first row also tells how many different words the range has, and their sums.
+    """
+    parts = _unpack(asked, 3)
+    keys, place = np.unique(np.concatenate([x[0].cumsum() for x in parts]), return_inverse=True)
+    sums = [np.bincount(place, np.concatenate([x[i] for x in parts])).astype(np.int64) for i in (1, 2)]
+    cuts = np.cumsum([x.shape[1] for x in parts])[:-1]
+    rows = [_pack(*(x[p] for x in sums)) for p in np.split(place, cuts)]
+    word = keys % 2 == 0
+    totals = np.zeros((3, len(rows)), np.int64)
+    totals[:, 0] = word.sum(), *(x[word].sum() for x in sums)
+    return pa.table(
+        [*(asked.column(x) for x in ("block", "range", "size")), pa.array(rows, pa.binary()), *map(pa.array, totals)],
+        names=["block", "range", "size", "packed", "words", "n", "n_target"],
+    )
+
+
+def _score(vocabulary: int, total: int, total_target: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(blocks.column("packed")[0].as_py())
-        own, (background, target) = block.own(), block.counts()
-        at = np.searchsorted(block.keys, shared.column("key").to_numpy().view(np.uint64))
-        background[at], target[at] = shared.column("n").to_numpy(), shared.column("n_target").to_numpy()
-        everywhere = np.ones(len(block.sizes), bool)
+        sums = _unpack(answers.sort_by("range"), 2) or [np.zeros((2, 0), np.int64)]
+        (background, target), own, everywhere = np.concatenate(sums, 1), block.own(), np.ones(len(block.sizes), bool)
         like_target = block.losses(target, own, block.chosen, total_target, vocabulary)
         like_all = block.losses(background, own, everywhere, total, vocabulary)
         losses = [pa.array(x, from_pandas=True) for x in (like_target, like_all, like_target - like_all)]
@@ -121,24 +164,22 @@ def score_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     losses and score.  Without target documents the target model knows no word, and scores
     only tell how common a document's words are.
 
-    A word or pair has one row for each block that holds it, however often it occurs there, and
-    those found in one block only are never sent back.
+    A word or pair is sent once for each block that holds it, however often it occurs there, and
+    a range of hashes gets about as many of them as a block has.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     picked = chosen.select(F.col("doc_id").cast("long")).distinct().withColumn("chosen", F.lit(True))
     marked = docs.join(broadcast_if_small(picked), "doc_id", "left").withColumn("chosen", F.coalesce("chosen", F.lit(False)))
     blocks = cut_lineage(marked.mapInArrow(_deal, "block long, packed binary"))
-    tallies = "key long, block long, n long, n_target long"
-    words = blocks.mapInArrow(_tally(pairs=False), tallies).groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    size = words.agg(F.sum("n"), F.sum("n_target"), F.count(F.lit(1))).first()
-    same = Window.partitionBy("key")
-    shared = (
-        blocks.mapInArrow(_tally(pairs=True), tallies)
-        .select("key", "block", *(F.sum(c).over(same).alias(c) for c in ("n", "n_target")), F.count(F.lit(1)).over(same).alias("blocks"))
-        .where("blocks > 1")
-        .drop("blocks")
+    asked = blocks.select("block", "packed").mapInArrow(_ask(max(1, blocks.count())), "block long, range long, size long, packed binary")
+    answers = cut_lineage(
+        asked.groupBy("range").applyInArrow(
+            _answer, "block long, range long, size long, packed binary, words long, n long, n_target long"
+        )
     )
-    return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_score(*(x or 0 for x in size)), _SCORES)
+    totals = answers.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("words", "n", "n_target"))).first()
+    answers = answers.select("block", "range", "size", "packed")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_score(*totals), _SCORES)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
