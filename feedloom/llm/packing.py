@@ -29,6 +29,9 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 _PLACES = "length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long"
 
+# Tokens that stand for themselves in a text, and their ids.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,7 +39,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 def byte_tokenizer(ranks: bytes) -> tiktoken.Encoding:
     """Tokenizer for the lines of a rank file: a base64 token and its id."""
     tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens=SPECIAL_TOKENS)
 
 
 def _cut(ranks: bytes, size: int):
@@ -45,7 +48,7 @@ def _cut(ranks: bytes, size: int):
         for batch in slices(batches):
             rows, pieces = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", disallowed_special=()), END_ID).astype("<u4").tobytes()
+                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4").tobytes()
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start : 4 * (start + size)]

@@ -18,6 +18,7 @@ def odd_texts():
         None, "", " \t\n", "one", "One  TWO\nthree", long, long.upper(), " ".join(near), long, "x" * 70_000,
         sentence(2, 90) + "\n" + sentence(3, 60), sentence(4, 30) + " " + sentence(3, 60), sentence(5, 49), sentence(5, 49),
         "é\U0001f600   中文 café", "one",
+        "end<|endoftext|> of text",
     ]
 
 
