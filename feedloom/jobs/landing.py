@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom import layout
-from feedloom.operators import history, numbering, profiling, records
+from feedloom.operators import comparison, history, numbering, profiling, records
 from feedloom.plans import control, detail
 from feedloom.session import new_work_path
 from feedloom.sources import landing
@@ -176,6 +176,11 @@ def latest_across_files(spark: SparkSession, folder: str, landing_folder: str =
     return profiling.latest_across_files(files, lines, landing_folder)
 
 
+def movement_corrections(spark: SparkSession, folder: str, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
+    """How movement records were corrected across all delivered lines."""
+    return comparison.movement_corrections(*_landing(spark, folder), landing_folder)
+
+
 def late_movements(spark: SparkSession, folder: str, load_ts, landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
     """Published movements a year or more older than their file's cut-off."""
     return history.late_movements(load_detail(spark, folder, load_ts, landing_folder=landing_folder))

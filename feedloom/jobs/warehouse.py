@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators import history, profiling, relational
+from feedloom.operators import comparison, history, profiling, relational
 from feedloom.session import new_work_path
 from feedloom.sinks.delimited import write_delimited as write_folder
 from feedloom.sources import delimited
@@ -65,6 +65,11 @@ def file_load_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.load_time_counts(*(read_table(spark, folder, n) for n in names))
 
 
+def export_round_trip_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported rows that differ from the staging rows they were written from, and in which columns."""
+    return comparison.export_differences(*(read_table(spark, folder, n) for n in ("export_lines", "export_staging")))
+
+
 def read_staged(spark: SparkSession, folder: str, export_folder: str = EXPORT_FOLDER) -> DataFrame:
     """One export folder as the staging loader receives it."""
     return delimited.read_staged(read_table(spark, folder, "export_lines"), export_folder)

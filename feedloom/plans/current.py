@@ -50,13 +50,15 @@ def upsert_current(spark: SparkSession, table: str, batch: DataFrame, partition_
     stored = [c for c in columns if c != partition_col] + [partition_col]
     if not spark.catalog.tableExists(table):
         first = latest_per_key(batch.select(*columns)).select(*stored)
-        first.write.format("parquet").partitionBy(partition_col).saveAsTable(table)
+        first.hint("rebalance", F.col(partition_col)).write.format("parquet").partitionBy(partition_col).saveAsTable(table)
         return read_table(spark, table).select(*columns)
+    batch = cut_lineage(batch.select(*columns))
     touched = [r[0] for r in batch.select(partition_col).distinct().limit(TOUCHED_PARTITIONS_LIMIT + 1).collect()]
     current = read_table(spark, table)
     if len(touched) <= TOUCHED_PARTITIONS_LIMIT:
         current = current.where(in_partitions(partition_col, touched))
     merged = cut_lineage(merge_current(current, batch).select(*stored))
-    replace_partitions(spark, merged, table)
+    # Rebalancing gives each partition few files and splits one that is large.
+    replace_partitions(spark, merged.hint("rebalance", F.col(partition_col)), table)
     return read_table(spark, table).select(*columns)
 

@@ -37,6 +37,7 @@ SQL_FILES: dict[str, str] = {
     "file_load_summary": "jobs/detail_file_profiles.sql",
     "redelivered_files": "jobs/repeated_deliveries.sql",
     "latest_across_files": "jobs/latest_delivered_records.sql",
+    "movement_corrections": "jobs/corrected_records.sql",
     "late_movements": "jobs/late_published_movements.sql",
     "trim_spaces": "jobs/spaces_trimmed.sql",
     "scrub_text": "jobs/scrubbed_text.sql",

@@ -34,6 +34,7 @@ JOBS = {
     "file_load_summary": landing.file_load_summary,
     "redelivered_files": landing.redelivered_files,
     "latest_across_files": landing.latest_across_files,
+    "movement_corrections": landing.movement_corrections,
     "late_movements": partial(landing.late_movements, load_ts=LOAD_TS),
     "trim_spaces": cleansing.trim_spaces,
     "scrub_text": cleansing.scrub_text,
