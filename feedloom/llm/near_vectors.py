@@ -24,6 +24,10 @@ SAMPLE_VECTORS = 10_000
 ITERATIONS = 20
 # Chance that a pair just similar enough shares a segment; closer pairs nearly always do.
 TABLE_RECALL = 0.98
+# Segments get shorter, and more vectors share one, rather than needing more tables than this.
+MOST_TABLES = 128
+# Bits of a code that comparisons use; more would hardly tell pairs apart better.
+CODE_BITS = 1024
 BLOCK_VECTORS = 500
 
 
@@ -40,11 +44,24 @@ def learn_rotation(sample: np.ndarray, seed: int) -> np.ndarray:
     return axes @ turn
 
 
-def table_shape(vectors: int, bits: int, cosine: float) -> tuple[int, int]:
+def bits_apart(centred: np.ndarray, cosine: float) -> float:
+    """Share of bits in which a pair with this cosine differs once its vectors are centred.
+
+    Centring keeps the distance of a pair but shortens its vectors where all have a direction in
+    common, so their angle widens.  The length counted with is one that few vectors fall below.
+    """
+    length = np.quantile(np.linalg.norm(centred, axis=1), 0.05)
+    return math.acos(max(0.0, 1 - (1 - cosine) / max(length**2, 1e-12))) / math.pi
+
+
+def table_shape(vectors: int, bits: int, apart: float) -> tuple[int, int]:
     """Bits in a segment, so that few vectors share one, and tables for ``TABLE_RECALL``."""
     width = min(bits, max(12, math.ceil(math.log2(max(vectors, 1) / 16))))
-    same = (1 - math.acos(cosine) / math.pi) ** width
-    return width, math.ceil(math.log(1 - TABLE_RECALL) / math.log(1 - same))
+    while True:
+        tables = math.ceil(math.log(1 - TABLE_RECALL) / math.log1p(-min((1 - apart) ** width, 1 - 1e-9)))
+        if tables <= MOST_TABLES or width == 1:
+            return width, tables
+        width -= 1
 
 
 def _encode(centre: np.ndarray, turns: list[np.ndarray], width: int, tables: int):
@@ -60,7 +77,7 @@ def _encode(centre: np.ndarray, turns: list[np.ndarray], width: int, tables: int
                 for at in range(0, bits.shape[1] - width + 1, width):
                     if len(keys) < tables:
                         keys.append((bits[:, at : at + width] @ weights) + (len(keys) << 40))
-            codes = np.concatenate(codes, axis=1)
+            codes = np.concatenate(codes, axis=1)[:, : CODE_BITS // 8]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"), pa.array([x.tobytes() for x in codes], pa.binary()),
@@ -148,15 +165,16 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
     sample = _units(_sampled(classes, total))
     centre = sample.mean(0)
     bits = min(length["n"], 256)
-    width, tables = table_shape(total, bits, cosine)
+    apart = bits_apart(sample - centre, cosine)
+    width, tables = table_shape(total, bits, apart)
     turns = [learn_rotation(sample - centre, seed) for seed in range(math.ceil(tables / (bits // width)))]
     coded = cut_lineage(
         classes.select("id", "vector").mapInArrow(
             _encode(centre, turns, width, tables), "id long, code binary, buckets array<long>"
         )
     )
-    share, size = math.acos(cosine) / math.pi, bits * len(turns)
-    farthest = math.ceil(size * share + 4 * math.sqrt(size * share * (1 - share)))
+    size = min(bits * len(turns), CODE_BITS)
+    farthest = math.ceil(size * apart + 4 * math.sqrt(size * apart * (1 - apart)))
     buckets = shared_buckets(coded.select(F.explode("buckets").alias("bucket"), "id"))
     near = cells(buckets.join(coded.select("id", "code"), "id"), "bucket", F.ceil(F.col("n") / BLOCK_VECTORS), "code")
     clusters = connected_components(near.mapInArrow(_close(farthest), "high long, low long"))

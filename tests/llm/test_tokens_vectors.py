@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedloom.llm import near_vectors, neighbors, packing, segmentation
@@ -109,6 +110,24 @@ def test_linked_vectors_match_all_pairs(spark, monkeypatch):
     assert near_vectors.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_links_are_found_among_vectors_with_a_common_direction(spark):
+    draw = np.random.default_rng(4)
+    common = np.eye(64)[0] * 0.85
+    # Pairs that are just similar enough, each far from all others.
+    own = draw.normal(size=(600, 63))
+    own *= np.sqrt(1 - 0.85**2) / np.linalg.norm(own, axis=1, keepdims=True)
+    aside = draw.normal(size=own.shape)
+    aside -= (aside * own).sum(1, keepdims=True) / (own**2).sum(1, keepdims=True) * own
+    aside *= np.linalg.norm(own, axis=1, keepdims=True) / np.linalg.norm(aside, axis=1, keepdims=True)
+    turn = np.arccos(1 - 0.095 / (1 - 0.85**2))
+    both = np.concatenate([own, np.cos(turn) * own + np.sin(turn) * aside])
+    unit = np.concatenate([np.zeros((1200, 1)), both], 1) + common
+    linked = (unit @ unit.T >= 0.9).sum() - 1200
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    found = near_vectors.near_duplicate_vectors(vectors).agg(F.sum("n_links")).first()[0]
+    assert linked >= 1200 and 0.95 * linked <= found <= linked
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     codes = neighbors.binary_codes(_vectors(spark)[1])
     rows = {r["id"]: r["code"] for r in codes.collect()}
