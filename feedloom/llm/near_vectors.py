@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.groups import cells, connected_components, shared_buckets, star_edges
@@ -137,47 +137,52 @@ def _link(cosine: float):
     return run
 
 
+def _likely_clusters(classes: DataFrame, total: int, length: int, cosine: float) -> DataFrame:
+    """Clusters (id, component) of vectors of one length whose codes are close."""
+    sample = _units(_sampled(classes, total))
+    centre = sample.mean(0)
+    bits = min(length, 256)
+    apart = bits_apart(sample - centre, cosine)
+    width, tables = table_shape(total, bits, apart)
+    turns = [learn_rotation(sample - centre, seed) for seed in range(math.ceil(tables / (bits // width)))]
+    coded = cut_lineage(
+        classes.select("id", "vector").mapInArrow(
+            _encode(centre, turns, width, tables), "id long, code binary, buckets array<long>"
+        )
+    )
+    size = min(bits * len(turns), CODE_BITS)
+    farthest = math.ceil(size * apart + 4 * math.sqrt(size * apart * (1 - apart)))
+    buckets = shared_buckets(coded.select(F.explode("buckets").alias("bucket"), "id"))
+    near = cells(buckets.join(coded.select("id", "code"), "id"), "bucket", F.ceil(F.col("n") / BLOCK_VECTORS), "code")
+    return connected_components(near.mapInArrow(_close(farthest), "high long, low long"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Link vectors with a cosine of at least ``cosine`` and group what links connect.
 
     Takes ``vec_id`` (unique) and ``embedding``; other columns are ignored.  Returns one row per
     vector: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     ``vec_id`` reachable, itself included) and ``kept`` (whether that is its own).  Vectors that
-    are null, empty or zero, or hold a null, NaN or infinite component, link with nothing, and
-    neither do those of another length than most.
+    are null, empty or zero, or hold a null, NaN or infinite component, link with nothing; others
+    link with vectors of their own length.
 
-    Equal vectors are compared once and counted as often as they occur.  The rotations come
-    from at most ``SAMPLE_VECTORS`` vectors; every vector is indexed.  No pair is written out:
+    Equal vectors are compared once and counted as often as they occur.  The rotations for a
+    length come from at most ``SAMPLE_VECTORS`` of its vectors; every vector is indexed.  No pair is written out:
     cells of bounded size return link counts and a spanning forest.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
-    length = rows.where(sound).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    sound = sound & (F.size("vector") == F.lit(length["n"] if length else -1))
     classes = cut_lineage(
         rows.where(sound).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     )
-    alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if not length:
-        return alone.withColumn("kept", F.lit(True))
-    total = classes.count()
-    sample = _units(_sampled(classes, total))
-    centre = sample.mean(0)
-    bits = min(length["n"], 256)
-    apart = bits_apart(sample - centre, cosine)
-    width, tables = table_shape(total, bits, apart)
-    turns = [learn_rotation(sample - centre, seed) for seed in range(math.ceil(tables / (bits // width)))]
-    coded = cut_lineage(
-        classes.select("id", "vector").mapInArrow(
-            _encode(centre, turns, width, tables), "id long, code binary, buckets array<long>"
-        )
-    )
-    size = min(bits * len(turns), CODE_BITS)
-    farthest = math.ceil(size * apart + 4 * math.sqrt(size * apart * (1 - apart)))
-    buckets = shared_buckets(coded.select(F.explode("buckets").alias("bucket"), "id"))
-    near = cells(buckets.join(coded.select("id", "code"), "id"), "bucket", F.ceil(F.col("n") / BLOCK_VECTORS), "code")
-    clusters = connected_components(near.mapInArrow(_close(farthest), "high long, low long"))
+    # A length with few vectors is one cluster: comparing all of them takes a single cell.
+    lengths = classes.groupBy(F.size("vector").alias("n")).count().where(F.col("count") > BLOCK_VECTORS).orderBy("n").collect()
+    few = classes.where(~F.size("vector").isin([r["n"] for r in lengths]))
+    clusters = few.select("id", F.min("id").over(Window.partitionBy(F.size("vector"))).alias("component"))
+    for r in lengths:
+        same = classes.where(F.size("vector") == r["n"])
+        clusters = clusters.union(_likely_clusters(same, r["count"], r["n"], cosine))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("blocks"))
     members = clusters.join(sizes, "component").join(classes, "id")
     linked = cut_lineage(

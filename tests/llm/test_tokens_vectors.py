@@ -128,6 +128,16 @@ def test_links_are_found_among_vectors_with_a_common_direction(spark):
     assert linked >= 1200 and 0.95 * linked <= found <= linked
 
 
+def test_vectors_of_every_length_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 20)
+    draw = np.random.default_rng(6)
+    # 60 vectors of 32 numbers, 40 of 24 and 5 of 8, each twice.
+    once = [draw.normal(size=n).tolist() for n, count in ((32, 60), (24, 40), (8, 5)) for _ in range(count)]
+    vectors = spark.createDataFrame(list(enumerate(once + once)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["component_id"] for r in near_vectors.near_duplicate_vectors(vectors).where("n_links > 0").collect()}
+    assert len(got) == 210 and all(got[i] == got[i + 105] for i in range(105))
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     codes = neighbors.binary_codes(_vectors(spark)[1])
     rows = {r["id"]: r["code"] for r in codes.collect()}
