@@ -33,8 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep the document with the smallest id of each group of documents at least 80% alike."""
+    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,19 +22,28 @@ from feedloom.llm.words import mix, runs, slices, split_words
 from feedloom.session import cut_lineage
 
 SHINGLE_WORDS = 5
-# Two documents at similarity 0.85 share no band with a chance of 2 in a million.
-BANDS, BAND_REGISTERS = 28, 6
-REGISTERS = BANDS * BAND_REGISTERS
+# Chance that two documents just similar enough share no band.
+MISSED = 2e-6
+# Registers of a document, if bands of any length find enough with so few.
+REGISTERS = 176
 # Chance that the registers of different minima agree: their exponents do in about a third
 # of all cases, and their ten mantissa bits then in one of 1,024.
 COLLISION = 1 / 3 / 1024
 # Documents, and shingles in them, that one block of a group may hold.
 BLOCK_DOCS, BLOCK_SHINGLES = 500, 1 << 20
-_MULTIPLY = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
-_ADD = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64) << np.uint64(20))
 _EDGES = "high long, low long"
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """Bands, and registers in each: the longest bands that miss few pairs at this similarity."""
+    share = min(max(percent, 1), 99) / 100
+    for length in range(8, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-(share**length)))
+        if bands * length <= REGISTERS:
+            break
+    return bands, length
+
+
 def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text in a batch.
 
@@ -50,43 +59,48 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield runs(words.hashes[low:high], max(1, int(high - low)))
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """Compressed minimum of each hash function over a set of shingles."""
-    least = np.full(REGISTERS, np.iinfo(np.uint64).max)
+def registers(shingles: np.ndarray, count: int) -> np.ndarray:
+    """Compressed minimum of each of ``count`` hash functions over a set of shingles."""
+    order = np.arange(1, count + 1, dtype=np.uint64)[:, None]
+    multiply, add = mix(order) | np.uint64(1), mix(order << np.uint64(20))
+    least = np.full(count, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), 1024):
         part = shingles[at : at + 1024]
-        np.minimum(least, (part * _MULTIPLY[:, None] + _ADD[:, None]).min(1), out=least)
+        np.minimum(least, (part * multiply + add).min(1), out=least)
     # A double holds the place of the leading one in its exponent, then the mantissa.
     return (least.astype(np.float64).view(np.uint64) >> np.uint64(42)).astype(np.uint16)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        sizes, marks, rows, keys = [], [], [], []
-        for shingles in shingle_sets(batch):
-            row = registers(shingles) if len(shingles) else np.zeros(REGISTERS, np.uint16)
-            sizes.append(len(shingles))
-            marks.append([int(mix(shingles ^ np.uint64(c)).sum(dtype=np.uint64).view(np.int64)) for c in (1, 2)])
-            rows.append(row.tobytes())
-            keys.append(row)
-        bands = np.array(keys).reshape(-1, BANDS, BAND_REGISTERS).astype(np.uint64)
-        key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2]).copy()
-        for k in range(BAND_REGISTERS):
-            key = mix(key * np.uint64(65537) + bands[:, :, k])
-        one, two = np.array(marks, np.int64).reshape(-1, 2).T
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two),
-                pa.array(rows, pa.binary()), pa.array(list(key.view(np.int64)), pa.list_(pa.int64())),
-            ],
-            ["doc_id", "n_shingles", "one", "two", "registers", "bands"],
-        )
+def _sign(bands: int, length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sizes, marks, rows, keys = [], [], [], []
+            for shingles in shingle_sets(batch):
+                row = registers(shingles, bands * length) if len(shingles) else np.zeros(bands * length, np.uint16)
+                sizes.append(len(shingles))
+                marks.append([int(mix(shingles ^ np.uint64(c)).sum(dtype=np.uint64).view(np.int64)) for c in (1, 2)])
+                rows.append(row.tobytes())
+                keys.append(row)
+            parts = np.array(keys).reshape(-1, bands, length).astype(np.uint64)
+            key = np.broadcast_to(np.arange(bands, dtype=np.uint64), parts.shape[:2]).copy()
+            for k in range(length):
+                key = mix(key * np.uint64(65537) + parts[:, :, k])
+            one, two = np.array(marks, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(one), pa.array(two),
+                    pa.array(rows, pa.binary()), pa.array(list(key.view(np.int64)), pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "one", "two", "registers", "bands"],
+            )
+
+    return run
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """Size, set fingerprint, registers and band keys of each document's shingle set."""
+def signatures(docs: DataFrame, bands: int, length: int) -> DataFrame:
+    """Size, set fingerprint, registers and keys of the bands of each document's shingle set."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _sign, "doc_id long, n_shingles long, one long, two long, registers binary, bands array<long>"
+        _sign(bands, length), "doc_id long, n_shingles long, one long, two long, registers binary, bands array<long>"
     )
 
 
@@ -111,7 +125,7 @@ def _likely(least: float):
                 equal = np.zeros((len(ids), len(ids)), np.uint16)
                 for column in marks.T:
                     equal += column[:, None] == column
-                found.append(star_edges(ids, estimated_similarity(equal / REGISTERS) >= least))
+                found.append(star_edges(ids, estimated_similarity(equal / marks.shape[1]) >= least))
             yield _edges(found)
 
     return run
@@ -173,13 +187,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     inside which full sets decide.  Both comparisons run on bounded cells and pass on a
     spanning forest, not all pairs.
     """
-    signed = cut_lineage(signatures(docs))
+    bands, length = band_shape(percent)
+    signed = cut_lineage(signatures(docs, bands, length))
     full = signed.where("n_shingles > 0")
     classes = full.groupBy("one", "two", "n_shingles").agg(F.min("doc_id").alias("id"))
     heads = classes.select("id").join(full, F.col("id") == F.col("doc_id")).select("id", "registers", "bands", "n_shingles")
     heads = cut_lineage(heads)
     buckets = shared_buckets(heads.select(F.explode("bands").alias("bucket"), "id"))
-    spread = 4.5 * math.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+    spread = 4.5 * math.sqrt(percent / 100 * (1 - percent / 100) / (bands * length))
     compared = cells(buckets.join(heads.select("id", "registers"), "id"), "bucket", F.ceil(F.col("n") / BLOCK_DOCS), "registers")
     clusters = connected_components(compared.mapInArrow(_likely(percent / 100 - spread), _EDGES))
     clusters = clusters.withColumnRenamed("component", "cluster").join(heads.select("id", "n_shingles"), "id")

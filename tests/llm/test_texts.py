@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedloom.llm import language, licenses, near_text, personal, repeated, scoring
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -45,6 +46,22 @@ def test_near_duplicates_match_all_pairs(documents, texts, nothing):
     assert near_text.near_duplicates(nothing).count() == 0
 
 
+def test_bands_miss_few_pairs_at_any_similarity():
+    assert near_text.band_shape(85) == (28, 6)
+    for percent in range(10, 100, 5):
+        bands, length = near_text.band_shape(percent)
+        assert (1 - (percent / 100) ** length) ** bands <= 2e-6
+
+
+def test_the_corpus_keeps_one_of_documents_that_are_four_fifths_alike(spark):
+    words = [f"word{i}" for i in range(204)]
+    # Four changed words, far apart, leave 180 of 220 shingles in common.
+    changed = [f"new{i}" if i in (20, 70, 120, 170) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words), "en", "a", 0), (2, " ".join(changed), "en", "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()] == [1]
+
+
 def test_groups_of_near_copies_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(near_text, "BLOCK_DOCS", 8)
     base = [f"word{i}" for i in range(300)]
