@@ -21,8 +21,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 # A word of five or more characters with a digit or an at sign.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S{4,}+"
+CANDIDATE = r"(?<!\S)(?=\S{5})[^\s0-9@]*+[0-9@]\S*+"
 CONTEXT = r"(\S+\s+\S+|\S+[:=#])\s*$"
+# Other identifiers in a context differ each time, so their kind of word stands for them.
+MARKS = ((r"(?<!\S)(?=\S{5})[^\s@]*+@\S*?(?=[:=#]?(?:\s|$))", "@"), (r"(?<!\S)(?=\S{5})[^\s0-9@]*+[0-9]\S*?(?=[:=#]?(?:\s|$))", "0"))
 
 ROUNDS = 3
 # What the scores of a context's different values must add up to, and be on average.  Values
@@ -37,20 +39,25 @@ def _located(text: Column, pattern: str) -> Column:
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
 
     def measured(value: Column, gap: Column) -> Column:
-        context = F.lower(F.regexp_extract(F.substring(gap, -80, 80), CONTEXT, 1))
-        return F.struct(
-            value.alias("value"), F.char_length(gap).alias("gap"), F.char_length(value).alias("size"), context.alias("context")
-        )
+        return F.struct(value.alias("value"), gap.alias("gap"), F.char_length(gap).alias("skip"), F.char_length(value).alias("size"))
 
     def add(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
+        start = state["at"] + x["skip"]
         end = start + x["size"]
-        row = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), x["context"].alias("context"))
-        return F.struct(end.alias("at"), F.concat(state["rows"], F.array(row)).alias("rows"))
+        before = F.substring(F.concat(state["before"], x["gap"]), -80, 80)
+        row = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("context"))
+        after = F.substring(F.concat(before, x["value"]), -80, 80)
+        return F.struct(end.alias("at"), after.alias("before"), F.concat(state["rows"], F.array(row)).alias("rows"))
+
+    def named(x: Column) -> Column:
+        context = F.lower(F.regexp_extract(x["context"], CONTEXT, 1))
+        for word, mark in MARKS:
+            context = F.regexp_replace(context, word, mark)
+        return x.withField("context", context)
 
     none = F.array().cast(_FOUND)
-    zero = F.struct(F.lit(0).alias("at"), none.alias("rows"))
-    placed = F.aggregate(F.zip_with(values, gaps, measured), zero, add, lambda s: s["rows"])
+    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("rows"))
+    placed = F.aggregate(F.zip_with(values, gaps, measured), zero, add, lambda s: F.transform(s["rows"], named))
     return F.when(F.size(values) > 0, placed).otherwise(none)
 
 

@@ -136,6 +136,22 @@ def test_contexts_of_known_identifiers_find_unknown_ones(spark):
     assert got[51] == rows[-1][1]
 
 
+def _masked(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal.find_personal_data(docs).join(docs, "doc_id").orderBy("doc_id")
+    return [r[0] for r in found.select(personal.mask_spans(F.col("text"), F.col("found"))).collect()]
+
+
+def test_short_identifiers_and_those_after_another_one_are_found(spark):
+    # Made-up members: most have an address where some have a number.
+    known = [f"Sent by member ID{i}00 contact user{i}@mail.example today" for i in range(20)]
+    short = [f"Write to the member: {x} today" for x in ("AB1234", "ID-4821", "MRN004", "user42")]
+    known += [f"Write to the member: user{i}@mail.example today" for i in range(20)]
+    got = _masked(spark, [*known, *short, "Sent by member ID9900 contact 77123-B today"])
+    assert got[40:44] == ["Write to the member: <EMAIL> today"] * 4
+    assert got[44] == "Sent by member ID9900 contact <EMAIL> today"
+
+
 def _made_up_languages():
     draw = np.random.default_rng(3)
     parts = {"aa": "ka lo mi tu re".split(), "bb": "sch ung pf ein zw".split()}
