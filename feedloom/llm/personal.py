@@ -114,25 +114,27 @@ def base_spans(docs: DataFrame) -> DataFrame:
 
 
 def confident_contexts(found: DataFrame) -> DataFrame:
-    """Contexts that lead up to identifiers, with the kind most of their seeds have.
+    """Contexts that lead up to identifiers, with the kind most of their values have.
 
     Seeds score 1 and other values 0 at first.  In each round a context scores the mean over
     its different values, and each value that isn't a seed takes the best score among its
-    contexts that have enough support.
+    contexts that have enough support, and the kind of that context.  So values found in one
+    context can tell the kind of another that no seed stands in.
     """
     kinds = F.concat(*(_seeds(k, k) for k in KINDS), _seeds("other", None))
     links = found.select(F.explode(kinds).alias("x")).select("x.*").where("context != ''")
     links = cut_lineage(links.groupBy("context", "value").agg(F.max("kind").alias("kind")))
-    values = links.groupBy("value").agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("score"))
+    seeds = links.groupBy("value").agg(F.max("kind").alias("seed"))
+    values = seeds.select("value", F.col("seed").alias("kind"), F.col("seed").isNotNull().cast("double").alias("score"))
     for _ in range(ROUNDS):
-        contexts = links.join(values, "value").groupBy("context").agg(
+        contexts = links.select("context", "value").join(values, "value").groupBy("context").agg(
             F.sum("score").alias("support"), F.avg("score").alias("mean"), F.mode("kind", True).alias("kind")
         )
         contexts = cut_lineage(contexts.where((F.col("support") >= LEAST_SUPPORT) & (F.col("mean") >= LEAST_SCORE)))
-        passed = links.join(contexts.select("context", "mean"), "context", "left").groupBy("value")
-        values = passed.agg(
-            F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("mean", F.lit(0.0)))).alias("score")
-        )
+        passed = links.withColumnRenamed("kind", "seed").join(contexts.select("context", "mean", "kind"), "context", "left")
+        best = passed.groupBy("value").agg(F.max("seed").alias("seed"), F.max(F.struct("mean", "kind")).alias("best"))
+        score = F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best.mean", F.lit(0.0)))
+        values = best.select("value", F.coalesce("seed", "best.kind").alias("kind"), score.alias("score"))
     return contexts.select("context", "kind")
 
 

@@ -152,6 +152,14 @@ def test_short_identifiers_and_those_after_another_one_are_found(spark):
     assert got[44] == "Sent by member ID9900 contact <EMAIL> today"
 
 
+def test_identifiers_that_only_a_found_context_reveals(spark):
+    # Made-up account names: no address ever stands after "login name".
+    texts = [f"Write to the member: user{i}@mail.example today" for i in range(20)]
+    texts += [f"Write to the member: account-{i}x today" for i in range(10)]
+    texts += [f"Enter the login name account-{i}x here" for i in range(10)]
+    assert _masked(spark, [*texts, "Enter the login name other-77x here"])[-1] == "Enter the login name <EMAIL> here"
+
+
 def _made_up_languages():
     draw = np.random.default_rng(3)
     parts = {"aa": "ka lo mi tu re".split(), "bb": "sch ung pf ein zw".split()}
