@@ -1,8 +1,8 @@
 """Licence notices in documents, found by a paragraph classifier and confirmed by templates.
 
 A logistic regression over hashed word one- to three-grams tells the licence family of each
-paragraph (line).  It is trained in numpy on varied copies of the notices below and on
-ordinary paragraphs of the corpus.  A prediction counts only if the paragraph also holds
+line, and of each passage over several lines that holds much of a notice.  It is trained in
+numpy on varied copies of the notices below and on ordinary lines of the corpus.  A prediction counts only if the paragraph also holds
 enough of a notice of that family; what reads like a licence but matches none is ``unknown``.
 """
 
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +80,8 @@ BUCKETS = 1 << 16
 SAMPLE_PARAGRAPHS, COPIES = 6000, 60
 # Share of a notice's three-grams that a paragraph must hold, and of its own in the notice.
 LEAST_OVERLAP = 0.6
+# Comment marks at both ends of a line, which a notice wrapped over several lines has inside.
+MARKS = r"(?m)^[ \t]*(?:[*/#;%!]+|--+|<!--+)|[ \t](?:[*/#;%]+|--+>?)[ \t\r]*$"
 
 
 @dataclass
@@ -185,6 +188,44 @@ def _templates() -> list[tuple[int, np.ndarray]]:
     return out
 
 
+def _wrapped(column: pa.Array, templates: list[tuple[int, np.ndarray]]) -> list[tuple[int, int, int, float, np.ndarray]]:
+    """Passages over several lines that hold enough of a notice.
+
+    Consecutive lines that aren't blank, comment marks aside, are read as one paragraph, and every
+    window in it a little longer than the notice is compared.  Returns first and last line (over
+    all texts), family, overlap, and the n-gram buckets of each passage.
+    """
+    # A space for each mark keeps the number of lines, also where the last one is only a mark.
+    column = pc.replace_substring_regex(column.fill_null(""), MARKS, " ")
+    data, offsets = text_bytes(column)
+    words = split_words(column, lower=True)
+    if len(words.hashes) < 3:
+        return []
+    breaks = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
+    line = np.searchsorted(breaks[breaks < len(data)], words.starts, "right") - 1
+    text = np.searchsorted(offsets, words.starts, "right")
+    # A line without words, or another text, starts a new paragraph.
+    block = np.concatenate([[0], np.cumsum((np.diff(line) > 1) | (np.diff(text) > 0))])
+    grams = [words.hashes]
+    for size in (2, 3):
+        grams.append(mix(grams[-1][:-1] * np.uint64(3) + words.hashes[size - 1 :]))
+    known = np.flatnonzero((block[2:] == block[:-2]) & np.isin(grams[2], np.concatenate([t for _, t in templates])))
+    found = []
+    for family, template in templates:
+        at = known[np.isin(grams[2][known], template)]
+        # Last of these three-grams in the window that each of them starts.
+        last = np.minimum(np.searchsorted(at, at + int(1.5 * len(template)) + 3), np.searchsorted(block[at], block[at], "right")) - 1
+        least, done = LEAST_OVERLAP * len(template), -1
+        for i in np.flatnonzero(last - np.arange(len(at)) + 1 >= least):
+            low, high = at[i], at[last[i]] + 2
+            overlap = len(np.unique(grams[2][at[i : last[i] + 1]])) / len(template)
+            if low > done and line[low] < line[high] and overlap >= LEAST_OVERLAP:
+                done = high
+                own = np.concatenate([g[low : high + 2 - k] for k, g in enumerate(grams, 1)])
+                found.append((int(line[low]), int(line[high]), family, overlap, (own & np.uint64(BUCKETS - 1)).astype(np.int64)))
+    return sorted(found, key=lambda x: -x[3])
+
+
 def _scan(model: LicenseModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _templates()
@@ -193,12 +234,22 @@ def _scan(model: LicenseModel):
             shares = model.shares(*_features(found), len(found.start))
             likely = np.flatnonzero(shares[:, -1] < 0.5)
             value, line = found.grams[2]
-            rows = []
+            rows, taken = [], set()
+            for low, high, family, overlap, own in _wrapped(batch.column("text"), templates):
+                share = model.shares(own, np.zeros(len(own), np.int64), 1)[0]
+                lines = {(i, family) for i in range(low, high + 1)}
+                if share[: len(FAMILIES)].argmax() == family and share[family] >= model.threshold and not lines & taken:
+                    taken |= lines
+                    first = int(np.searchsorted(found.text, found.text[low]))
+                    rows.append((int(found.text[low]), low - first, FAMILIES[family], float(share[family]), float(overlap)))
+            covered = {i for i, _ in taken}
             for i in likely:
                 own = np.unique(value[np.searchsorted(line, i) : np.searchsorted(line, i, "right")])
                 family = int(shares[i, : len(FAMILIES)].argmax())
                 overlap = max(len(np.intersect1d(own, t)) / len(t) for k, t in templates if k == family)
                 sure = shares[i, family] >= model.threshold and overlap >= LEAST_OVERLAP
+                if (i, family) in taken if sure else i in covered:
+                    continue  # part of a notice over several lines
                 score = shares[i, family] if sure else 1 - shares[i, -1]
                 first = int(np.searchsorted(found.text, found.text[i]))
                 rows.append((int(found.text[i]), int(i) - first, FAMILIES[family] if sure else UNKNOWN, float(score), float(overlap)))
@@ -215,10 +266,10 @@ def _scan(model: LicenseModel):
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Find licence notices in every paragraph of every text.
+    """Find licence notices in every text, on one line or wrapped over several.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns a row for each paragraph that
-    reads like a licence notice: ``doc_id``, ``paragraph`` (its line, from 0), ``family`` or ``unknown``,
+    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns a row for each passage that
+    reads like a licence notice: ``doc_id``, ``paragraph`` (its first line, from 0), ``family`` or ``unknown``,
     ``score`` (the class probability) and ``overlap`` (the share of the family's closest notice that
     it holds).  Null and empty texts have no paragraphs.
 

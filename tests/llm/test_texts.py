@@ -193,6 +193,32 @@ def test_licence_notices(spark, documents, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    headers = {
+        "MIT": """/*
+ * Copyright 2021 The Authors
+ *
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ */""",
+        "BSD": """# Some tool.
+#
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:""",
+        "GPL": """
+
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or""",
+    }
+    plain = [(10 + i, f"The weather of day {i} was fine and the harvest came in.\nPeople went home.") for i in range(50)]
+    docs = spark.createDataFrame([*enumerate(headers.values()), *plain], "doc_id long, text string").coalesce(1)
+    got = licenses.scan_licenses(docs).where(F.col("family") != licenses.UNKNOWN).collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in got) == [(0, 3, "MIT"), (1, 2, "BSD"), (2, 2, "GPL")]
+
+
 def test_scores_tell_target_documents_that_training_saw_from_others(spark, documents, nothing):
     draw = np.random.default_rng(5)
     rows = [(i, " ".join(draw.choice([f"{'ab'[i % 2]}{k}" for k in range(40)] + ["the", "of"], 80))) for i in range(200)]
