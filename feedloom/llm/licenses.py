@@ -78,6 +78,7 @@ OTHER_NOTICES = [
 BUCKETS = 1 << 16
 # Ordinary paragraphs to train on, at most, and varied copies of each notice.
 SAMPLE_PARAGRAPHS, COPIES = 6000, 60
+LINE_CHARACTERS = 4000
 # Share of a notice's three-grams that a paragraph must hold, and of its own in the notice.
 LEAST_OVERLAP = 0.6
 # Comment marks at both ends of a line, which a notice wrapped over several lines has inside.
@@ -265,6 +266,22 @@ def _scan(model: LicenseModel):
     return run
 
 
+def ordinary_lines(docs: DataFrame) -> DataFrame:
+    """At most ``SAMPLE_PARAGRAPHS`` lines from anywhere in the documents with the smallest hashes.
+
+    Hashes of document and line number pick the lines.  Those with the word licence or copyright
+    are left out, and of a line over ``LINE_CHARACTERS`` one piece of that length counts.
+    """
+    texts = docs.where("length(text) > 0").select(F.xxhash64("doc_id").alias("at"), "text")
+    picked = texts.select("at").orderBy("at").limit(SAMPLE_PARAGRAPHS // 3).distinct()
+    lines = texts.join(F.broadcast(picked), "at").select("at", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = lines.where(~F.col("text").rlike("(?i)licen[cs]e|copyright") & (F.col("text") != ""))
+    turn = F.xxhash64("at", "line")
+    start = F.pmod(turn, F.greatest(F.char_length("text") - LINE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
+    piece = F.substring("text", start, F.lit(LINE_CHARACTERS)).alias("text")
+    return lines.select(turn.alias("turn"), piece).orderBy("turn", "text").limit(SAMPLE_PARAGRAPHS)
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Find licence notices in every text, on one line or wrapped over several.
 
@@ -273,15 +290,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``score`` (the class probability) and ``overlap`` (the share of the family's closest notice that
     it holds).  Null and empty texts have no paragraphs.
 
-    At most ``SAMPLE_PARAGRAPHS`` lines, of the documents with the smallest hashes of ``doc_id``,
-    teach the classifier what ordinary text is; lines with the word licence or copyright are
-    left out of them.
+    The lines of ``ordinary_lines`` teach the classifier what ordinary text is.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    picked = docs.where("length(text) > 0").select(F.xxhash64("doc_id").alias("at"), F.substring("text", 1, 4000).alias("text"))
-    lines = picked.orderBy("at").limit(SAMPLE_PARAGRAPHS // 3).select("at", F.explode(F.slice(F.split("text", "\n"), 1, 3)).alias("text"))
-    ordinary = lines.where(~F.col("text").rlike("(?i)licen[cs]e|copyright") & (F.col("text") != "")).orderBy("at", "text")
-    model = train([r["text"] for r in ordinary.collect()])
+    model = train([r["text"] for r in ordinary_lines(docs).collect()])
     return docs.mapInArrow(_scan(model), "doc_id long, paragraph long, family string, score double, overlap double")
 
 

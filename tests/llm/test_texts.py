@@ -219,6 +219,12 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in got) == [(0, 3, "MIT"), (1, 2, "BSD"), (2, 2, "GPL")]
 
 
+def test_ordinary_lines_come_from_whole_texts(spark):
+    text = "\n".join([*(f"line {i}" for i in range(500)), "x" * 9000, "a licence"])
+    lines = [r["text"] for r in licenses.ordinary_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()]
+    assert sorted(lines) == sorted([*(f"line {i}" for i in range(500)), "x" * 4000])
+
+
 def test_scores_tell_target_documents_that_training_saw_from_others(spark, documents, nothing):
     draw = np.random.default_rng(5)
     rows = [(i, " ".join(draw.choice([f"{'ab'[i % 2]}{k}" for k in range(40)] + ["the", "of"], 80))) for i in range(200)]
