@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,23 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/feedloom/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def work_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Write ``df`` to a new folder under the work folder, lend it as a table, then delete it.
+
+    For rows that are read several times while a result is prepared.  Nothing that is returned
+    may still read them.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and return the cut frame."""
     spark = df.sparkSession
