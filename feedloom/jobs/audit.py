@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.operators import audit, audit_log, numbering, relational
+from feedloom.operators import audit, audit_log, numbering, relational, timelines
 from feedloom.sources.tables import read_table
 
 
@@ -69,3 +69,18 @@ def enumerate_rows(spark: SparkSession, folder: str, order=("step_id",)) -> Data
     steps = read_table(spark, folder, "step_outcomes")
     numbered = numbering.enumerate_rows(steps.select("step_id"), [F.col(c) for c in order])
     return numbered.select("step_id", "row_num")
+
+
+def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of one table that wrote at the same time."""
+    return timelines.overlapping_runs(read_table(spark, folder, "load_audit"))
+
+
+def last_good_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The last good load before every failed step."""
+    return timelines.last_good_steps(read_table(spark, folder, "load_audit"))
+
+
+def load_sessions(spark: SparkSession, folder: str, gap: str = "30 minutes") -> DataFrame:
+    """Stretches of time in which loads kept the warehouse busy."""
+    return timelines.load_sessions(read_table(spark, folder, "load_audit"), gap)

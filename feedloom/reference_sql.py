@@ -60,6 +60,9 @@ SQL_FILES: dict[str, str] = {
     "run_status_summary": "jobs/run_outcomes.sql",
     "failure_report": "jobs/monthly_failures.sql",
     "pending_promotions": "jobs/unpromoted_runs.sql",
+    "overlapping_loads": "jobs/overlapping_runs.sql",
+    "last_good_load": "jobs/last_good_steps.sql",
+    "load_sessions": "jobs/busy_sessions.sql",
     "latest_rows": "jobs/newest_audit_rows.sql",
     "enumerate_rows": "jobs/step_row_numbers.sql",
     "union_all": "jobs/history_twice.sql",

@@ -57,6 +57,9 @@ JOBS = {
     "run_status_summary": audit.run_status_summary,
     "failure_report": audit.failure_report,
     "pending_promotions": audit.pending_promotions,
+    "overlapping_loads": audit.overlapping_loads,
+    "last_good_load": audit.last_good_load,
+    "load_sessions": audit.load_sessions,
     "latest_rows": partial(audit.latest_rows, n=100),
     "enumerate_rows": audit.enumerate_rows,
     "union_all": warehouse.union_all,
@@ -66,6 +69,7 @@ JOBS = {
     "history_reload_duplicates": warehouse.history_reload_duplicates,
     "history_counts_by_cutoff": warehouse.history_counts_by_cutoff,
     "write_delimited": warehouse.write_delimited,
+    "file_load_history": warehouse.file_load_history,
     "office_crosswalk_coverage": partial(landing.office_crosswalk_coverage, load_ts=LOAD_TS),
     "repeated_lines": landing.repeated_lines,
     "sql_query": partial(
