@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import cleansing as C
+from feedloom.operators.near_ids import misspelt_ids
 from feedloom.sources.tables import read_table
 
 
@@ -117,3 +118,8 @@ def cleanse_columns(
 def cleanse_payment_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every legacy payment field cleansed in one pass over the feed."""
     return cleanse_columns(read_table(spark, folder, "payment_fields"))
+
+
+def misspelt_payment_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment ids one typing error away from another."""
+    return misspelt_ids(read_table(spark, folder, "payment_fields"))

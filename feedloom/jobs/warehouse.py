@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.operators import comparison, history, profiling, relational
+from feedloom.operators import comparison, employers, history, profiling, relational
 from feedloom.session import new_work_path
 from feedloom.sinks.delimited import write_delimited as write_folder
 from feedloom.sources import delimited
@@ -44,6 +44,11 @@ def history_counts_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return history.history_counts_by_cutoff(read_table(spark, folder, "history_published"))
 
 
+def busiest_employers(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The employers with the most history rows in each cut-off month."""
+    return employers.busiest_employers(read_table(spark, folder, "history_published"), top)
+
+
 def approx_profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Non-null counts and estimated distinct values of every history column."""
     return profiling.approx_profile_columns(read_table(spark, folder, "history_published"))

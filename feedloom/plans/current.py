@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,28 +39,39 @@ def in_partitions(column: str, values) -> F.Column:
     return test | F.col(column).isNull() if any(v is None for v in values) else test
 
 
-def upsert_current(spark: SparkSession, table: str, batch: DataFrame, partition_col: str = "PERIODO") -> DataFrame:
-    """Merge ``batch`` into the current-state ``table`` in place and return the new state.
+def merge_in_place(
+    spark: SparkSession, table: str, batch: DataFrame, merge: Callable[[DataFrame, DataFrame | None], DataFrame], partition_col: str = "PERIODO"
+) -> None:
+    """Replace the partitions of ``table`` that ``batch`` touches by what ``merge`` makes of both.
 
-    The table is partitioned by ``partition_col``, a key column, so every version of a key
-    lives in one partition.  Only the partitions the batch touches are read, merged and
-    rewritten (dynamic partition overwrite); the rest of the table is left as it is.  The
-    merged rows are checkpointed to the shared work folder before the write, so the write
-    never reads the files it replaces.
+    ``merge(batch, stored)`` gets the stored rows of those partitions, or None when it is to make
+    the first contents of a new table.  The partition column is a key column, so all rows of a key
+    lie in one partition; the rest of the table is neither read nor written.  Merged rows are
+    checkpointed to the shared work folder first, so the write never reads the files it replaces.
     """
-    columns = list(layout.PUBLISHED_COLUMNS)
-    stored = [c for c in columns if c != partition_col] + [partition_col]
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each partition few files and splits one that is large.
+        rows = rows.select(*[c for c in rows.columns if c != partition_col], partition_col)
+        return rows.hint("rebalance", F.col(partition_col))
+
     if not spark.catalog.tableExists(table):
-        first = latest_per_key(batch.select(*columns)).select(*stored)
-        first.hint("rebalance", F.col(partition_col)).write.format("parquet").partitionBy(partition_col).saveAsTable(table)
-        return read_table(spark, table).select(*columns)
-    batch = cut_lineage(batch.select(*columns))
+        arranged(merge(batch, None)).write.format("parquet").partitionBy(partition_col).saveAsTable(table)
+        return
+    batch = cut_lineage(batch)
     touched = [r[0] for r in batch.select(partition_col).distinct().limit(TOUCHED_PARTITIONS_LIMIT + 1).collect()]
-    current = read_table(spark, table)
+    stored = read_table(spark, table)
     if len(touched) <= TOUCHED_PARTITIONS_LIMIT:
-        current = current.where(in_partitions(partition_col, touched))
-    merged = cut_lineage(merge_current(current, batch).select(*stored))
-    # Rebalancing gives each partition few files and splits one that is large.
-    replace_partitions(spark, merged.hint("rebalance", F.col(partition_col)), table)
-    return read_table(spark, table).select(*columns)
+        stored = stored.where(in_partitions(partition_col, touched))
+    replace_partitions(spark, arranged(cut_lineage(merge(batch, stored))), table)
 
+
+def upsert_current(spark: SparkSession, table: str, batch: DataFrame, partition_col: str = "PERIODO") -> DataFrame:
+    """Merge ``batch`` into the current-state ``table`` in place and return the new state."""
+    columns = list(layout.PUBLISHED_COLUMNS)
+
+    def merge(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+        return latest_per_key(new) if stored is None else merge_current(stored, new)
+
+    merge_in_place(spark, table, batch.select(*columns), merge, partition_col)
+    return read_table(spark, table).select(*columns)

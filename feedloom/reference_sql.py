@@ -71,6 +71,8 @@ SQL_FILES: dict[str, str] = {
     "rename_positional": "jobs/renamed_landing_lines.sql",
     "history_reload_duplicates": "jobs/reloaded_history_records.sql",
     "history_counts_by_cutoff": "jobs/history_cutoff_counts.sql",
+    "busiest_employers": "jobs/busiest_employers.sql",
+    "misspelt_payment_ids": "jobs/misspelt_ids.sql",
     "write_delimited": "jobs/history_round_trip.sql",
     "sql_query": "jobs/audit_step_counts.sql",
     "office_crosswalk_coverage": "jobs/office_pair_coverage.sql",

@@ -68,6 +68,8 @@ JOBS = {
     "rename_positional": warehouse.rename_positional,
     "history_reload_duplicates": warehouse.history_reload_duplicates,
     "history_counts_by_cutoff": warehouse.history_counts_by_cutoff,
+    "busiest_employers": warehouse.busiest_employers,
+    "misspelt_payment_ids": cleansing.misspelt_payment_ids,
     "write_delimited": warehouse.write_delimited,
     "file_load_history": warehouse.file_load_history,
     "office_crosswalk_coverage": partial(landing.office_crosswalk_coverage, load_ts=LOAD_TS),
