@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -36,19 +37,39 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """Tokenizer for the lines of a rank file: a base64 token and its id."""
-    tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens=SPECIAL_TOKENS)
+# White space that long is one piece of its own; the split above would backtrack through all of it.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
+class ByteTokenizer:
+    """Byte-level BPE from the lines of a rank file: a base64 token and its id each."""
+
+    def __init__(self, ranks: bytes) -> None:
+        tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.split = tiktoken.Encoding("split", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens=SPECIAL_TOKENS)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=tokens, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text; special tokens in it stand for themselves."""
+        found, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            start, end = space.span()
+            # The last space goes with the word after it, unless nothing or a special token follows.
+            if end < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), end):
+                end -= 1
+            found += [self.split.encode_to_numpy(text[at:start], allowed_special="all"), self.whole.encode_to_numpy(text[start:end])]
+            at = end
+        found.append(self.split.encode_to_numpy(text[at:], allowed_special="all"))
+        return np.concatenate(found) if len(found) > 1 else found[0]
 
 
 def _cut(ranks: bytes, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, seen, part = byte_tokenizer(ranks), defaultdict(int), TaskContext.get().partitionId()
+        tokenizer, seen, part = ByteTokenizer(ranks), defaultdict(int), TaskContext.get().partitionId()
         for batch in slices(batches):
             rows, pieces = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4").tobytes()
+                ids = np.append(tokenizer.encode(text or ""), END_ID).astype("<u4").tobytes()
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start : 4 * (start + size)]

@@ -60,6 +60,17 @@ def test_packed_pieces_hold_every_id_once(documents, texts, nothing):
     assert packing.pack(nothing, RANKS).count() == 0
 
 
+def test_long_white_space_is_tokenised_like_any_other():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    with open(RANKS, "rb") as f:
+        own = packing.ByteTokenizer(f.read())
+    many = 1_000_000
+    mixed = " \n\t\u3000 \r" * 3000
+    texts = [" " * many, "\n" * many, "a" * many, "one" + " " * many + "two", f"{mixed}x{mixed}<|endoftext|>{mixed}<|endoftext|>", "a\x1c" * 9000 + mixed + "\x1c"]
+    for text in texts:
+        assert own.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_segmentations_are_distinct_and_decode_to_the_text(documents, texts, nothing):
     samples = segmentation.sample_segmentations(documents, PIECES, k=3)
     rows = segmentation.decode_pieces(samples, PIECES).collect()
