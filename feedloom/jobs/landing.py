@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom import layout
 from feedloom.operators import comparison, history, numbering, profiling, records
 from feedloom.plans import control, detail
-from feedloom.session import new_work_path
+from feedloom.sinks.tables import overwrite_table
 from feedloom.sources import landing
 from feedloom.sources.tables import read_table
 
@@ -132,17 +132,16 @@ def control_totals(spark: SparkSession, folder: str, load_ts, landing_folder: st
     return control.control_totals(files, lines, load_ts, landing_folder)
 
 
-def validate_detail_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None,
-                          landing_folder: str = layout.LANDING_FOLDER) -> DataFrame:
-    """Detail lines that break the layout, with every reason, written to a quarantine folder.
+def validate_detail_lines(
+    spark: SparkSession, folder: str, quarantine_table: str, landing_folder: str = layout.LANDING_FOLDER
+) -> DataFrame:
+    """Detail lines that break the layout, with every reason, as the new contents of the quarantine table.
 
-    The load itself is not changed by this check.  The quarantine folder must not exist
-    yet (by default a fresh one under the work folder).  Returns the quarantine read back.
+    The load itself is not changed by this check.  Returns the table read back.
     """
     bad = profiling.validate_detail_lines(_detail_lines(spark, folder, landing_folder))
-    path = quarantine_path or new_work_path(spark, "quarantine")
-    bad.write.parquet(path)
-    return spark.read.parquet(path)
+    overwrite_table(bad, quarantine_table)
+    return spark.table(quarantine_table)
 
 
 def reconcile_control_totals(

@@ -87,6 +87,9 @@ def resume_load(
     staged = read_table(spark, target.staging) if spark.catalog.tableExists(target.staging) else None
     first = staged.select("fecha_carga").first() if staged is not None else None
     if first is None:
+        # A folder without detail records leaves nothing staged; its totals are the last it wrote.
+        if not _has_none(read_table(spark, target.totals), "load_time", wanted):
+            return read_table(spark, target.history).limit(0)
         return load_landing_folder(spark, files, lines, target, load_ts, audit)
     batch = first["fecha_carga"]
     stopped = _stopped_run(audit, audit_rows, target.staging, batch)

@@ -128,6 +128,19 @@ def test_resumed_loads_hold_every_batch_once(spark, stopped_after):
     assert sorted(r["count"] for r in totals) == [1, 1]
 
 
+def test_resumed_loads_of_control_files_hold_each_total_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = _landing(root, "landing", {"RESUMEN_20230524_1.txt": GOLDEN_CONTROL})
+    log = _tables(spark, root)
+    target = folder.FolderLoad(staging="lt_folder.carga", totals="te_folder.totales", folder=landing)
+    files, lines = text_files.list_files(spark, landing), text_files.read_numbered_lines(spark, landing)
+    for load_ts in ("2023-05-24 10:00:00", "2023-05-24 10:00:00", "2023-05-25 10:00:00"):
+        audit = tables.read_table(spark, "te_folder.auditoria")
+        assert folder.resume_load(spark, files, lines, target, load_ts, log, audit).count() == 0
+    totals = tables.read_table(spark, "te_folder.totales").groupBy("load_time").count().collect()
+    assert [r["count"] for r in totals] == [1, 1]
+
+
 def test_unreadable_file_list_and_misnamed_staging_are_audited_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = _landing(root, "landing", {"EACEMEX_20230524_1.txt": GOLDEN_DETAIL})

@@ -29,7 +29,7 @@ JOBS = {
     "load_detail": partial(landing.load_detail, load_ts=LOAD_TS),
     "project_columns": partial(landing.project_columns, load_ts=LOAD_TS),
     "read_control_totals": landing.read_control_totals,
-    "validate_detail_lines": landing.validate_detail_lines,
+    "validate_detail_lines": partial(landing.validate_detail_lines, quarantine_table="quarantined_lines"),
     "reconcile_control_totals": landing.reconcile_control_totals,
     "file_load_summary": landing.file_load_summary,
     "redelivered_files": landing.redelivered_files,
