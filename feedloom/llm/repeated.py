@@ -1,11 +1,12 @@
 """Removal of word passages that an earlier document already holds.
 
-The corpus is indexed by reference blocks that the text itself picks: of all ten-word blocks
-in a window, the one with the smallest hash.  Two documents that share a window so share its
-block, wherever it stands in them.  A document is then parsed greedily against the index: a
-factor runs on for as long as each further window is known from an earlier document.  Blocks
-found in one document only end a factor at once; the other windows, those across factor
-boundaries included, are looked up by a hash of all their words.
+This is a relative Lempel-Ziv parse: each document is written as factors, stretches of words
+copied from earlier documents.  The corpus is indexed by reference blocks whose bounds the text
+itself picks: of all ten-word runs in a window, the one with the smallest hash is a mark, and a
+block reaches from one mark to the end of the next.  So copies have the same blocks, wherever
+they stand.  A factor runs on greedily for as long as the next block follows in the same
+source.  Factors as long as a window are repeated as a whole.  A factor's ends, and copies too short
+to hold a block, are checked window by window, by a hash of all words.
 """
 
 from __future__ import annotations
@@ -19,42 +20,125 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.llm.words import SLICE_BYTES, Words, inside, mix, owners, runs, slices, split_words
+from feedloom.llm.words import SLICE_BYTES, Words, inside, mix, owners, powers, runs, slices, split_words
 from feedloom.session import cut_lineage
 
 WINDOW_WORDS = 50
-BLOCK_WORDS = 10
+MARK_WORDS = 10
+_FACTOR = "start long, length long, source long, source_start long"
 
 
-def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and text of each window inside one text, and the hash of its reference block."""
-    low = runs(words.hashes, min(BLOCK_WORDS, size))
-    width, have = size - min(BLOCK_WORDS, size) + 1, 1
-    while have < width and len(low):
+def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
+    """The best of every ``width`` neighbouring values."""
+    have = 1
+    while have < width and len(values):
         step = min(have, width - have)
-        low, have = np.minimum(low[: len(low) - step], low[step:]), have + step
+        values, have = best(values[: max(len(values) - step, 0)], values[step:]), have + step
+    return values
+
+
+def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and text of each window inside one text, and the hash of its mark."""
+    mark = min(MARK_WORDS, size)
+    low = _sliding(runs(words.hashes, mark), size - mark + 1, np.minimum)
     starts = np.flatnonzero(inside(words.bounds, size))
     return starts, owners(words.bounds)[starts], low[starts]
 
 
+def _blocks(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length, text and hash of each reference block."""
+    mark = min(MARK_WORDS, size)
+    width, values = size - mark + 1, runs(words.hashes, mark)
+    starts, text, low = _windows(words, size)
+    # A run of words is a mark if it is the lowest in any window that holds it.
+    lowest = np.zeros(len(values) + width - 1, np.uint64)
+    lowest[starts + width - 1] = low
+    marks = np.flatnonzero((_sliding(lowest, width, np.maximum) == values) & (values > 0))
+    text = owners(words.bounds)[marks]
+    same = text[:-1] == text[1:]
+    start, end, text = marks[:-1][same], marks[1:][same] + mark, text[:-1][same]
+    up, down = powers(len(words.hashes) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * up[:-1], dtype=np.uint64)])
+    hashes = mix((sums[end] - sums[start]) * down[start] ^ (end - start).astype(np.uint64))
+    return start - words.bounds[text], end - start, text, hashes
+
+
 def _tagged(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     """One hash for a value and the text it belongs to."""
     return mix(values ^ mix(text.astype(np.uint64) + np.uint64(1)))
 
 
-def _blocks(size: int):
+def _index(size: int, marks: bool):
+    """Reference blocks, and with ``marks`` also the marks themselves, with -1 as their start."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = split_words(batch.column("text"))
-            _, text, block = _windows(words, size)
-            new = np.ones(len(block), bool)  # neighbours mostly share a block
-            new[1:] = (block[1:] != block[:-1]) | (text[1:] != text[:-1])
-            ids = batch.column("doc_id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(block[new].view(np.int64)), pa.array(ids[text[new]])], ["hash", "doc_id"])
+            words, ids = split_words(batch.column("text")), batch.column("doc_id").to_numpy()
+            start, length, text, hashes = _blocks(words, size)
+            if marks:
+                _, owner, mark = _windows(words, size)
+                new = np.ones(len(mark), bool)  # neighbours mostly share a mark
+                new[1:] = (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1])
+                start, length = (np.append(x, np.full(new.sum(), -1)) for x in (start, length))
+                text, hashes = np.append(text, owner[new]), np.append(hashes, mark[new])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(ids[text]), pa.array(start), pa.array(length)], ["hash", "doc_id", "start", "length"]
+            )
+
+    return run
+
+
+_INDEX = "hash long, doc_id long, start long, length long"
+
+
+def _joined(size: int):
+    """Greedy parse: known blocks that follow one another in the same source make one factor."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("found")
+            text = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
+            start, length, source, at = (column.flatten().field(x).to_numpy() for x in ("start", "length", "source", "source_start"))
+            order = np.lexsort((start, text))
+            text, start, source, at, end = (x[order] for x in (text, start, source, at, start + length))
+            begins = np.ones(len(text), bool)
+            begins[1:] = (np.diff(text) != 0) | (np.diff(source) != 0) | (np.diff(at - start) != 0) | (start[1:] > end[:-1])
+            first = np.flatnonzero(begins)
+            length = end[np.append(first[1:], len(text)) - 1] - start[first]
+            first, length = first[length >= size], length[length >= size]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(text[first])), *map(pa.array, (start[first], length, source[first], at[first]))],
+                ["doc_id", "start", "length", "source", "source_start"],
+            )
 
     return run
 
 
+def _indexed(docs: DataFrame, size: int) -> DataFrame:
+    """First place and last document of every block and mark."""
+    first = F.min(F.struct("doc_id", "start")).alias("first")
+    return docs.mapInArrow(_index(size, marks=True), _INDEX).groupBy("hash").agg(first, F.max("doc_id").alias("last"))
+
+
+def _factors(docs: DataFrame, index: DataFrame, size: int) -> DataFrame:
+    known = index.where("first.start >= 0 and first.doc_id < last").select(
+        "hash", F.col("first.doc_id").alias("source"), F.col("first.start").alias("source_start")
+    )
+    copied = docs.mapInArrow(_index(size, marks=False), _INDEX).join(known, "hash").where("source < doc_id")
+    found = copied.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "source", "source_start")).alias("found"))
+    return found.mapInArrow(_joined(size), f"doc_id long, {_FACTOR}")
+
+
+def passage_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Factors of at least ``window`` words: where each passage of a document was copied from.
+
+    Takes ``doc_id`` and ``text``.  Returns ``doc_id``, ``start`` and ``length`` of the factor in words, and its ``source``:
+    the document with the smallest id that holds its first block, and the factor's first word there.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _factors(docs, _indexed(docs, window), window)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress texts, which are shuffled twice."""
     codec = pa.Codec("zstd")
@@ -100,14 +184,34 @@ def _window_hashes(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
     return runs(words.hashes, size)[starts]
 
 
+def _open_windows(batch: pa.RecordBatch, words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and texts of windows that factors leave open, and how many factors begin or end at each word.
+
+    Windows whose mark is in no other document can't be repeated and aren't open.
+    """
+    factors = batch.column("factors")
+    text = np.repeat(np.arange(len(factors)), factors.value_lengths().fill_null(0).to_numpy())
+    start, length = (factors.flatten().field(x).to_numpy() for x in ("start", "length"))
+    start = start + words.bounds[text]
+    held, cover = np.zeros((2, len(words.hashes) + 1), np.int64)
+    np.add.at(held, start, 1)
+    np.add.at(held, start + length - size + 1, -1)
+    np.add.at(cover, start, 1)
+    np.add.at(cover, start + length, -1)
+    starts, text, mark = _windows(words, size)
+    left = np.cumsum(held)[starts] == 0
+    starts, text, mark = starts[left], text[left], mark[left]
+    shared = ~_among(_tagged(mark, text), _listed(batch, "marks"))
+    return starts[shared], text[shared], cover
+
+
 def _candidates(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _unpacked(batches):
             words = split_words(batch.column("text"))
-            starts, text, block = _windows(words, size)
-            shared = ~_among(_tagged(block, text), _listed(batch, "blocks"))
-            hashes, ids = _window_hashes(words, starts[shared], size), batch.column("doc_id").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[text[shared]])], ["hash", "doc_id"])
+            starts, text, _ = _open_windows(batch, words, size)
+            hashes, ids = _window_hashes(words, starts, size), batch.column("doc_id").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[text])], ["hash", "doc_id"])
 
     return run
 
@@ -116,17 +220,11 @@ def _parsed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _unpacked(batches):
             words = split_words(batch.column("text"))
-            starts, text, block = _windows(words, size)
-            shared = ~_among(_tagged(block, text), _listed(batch, "blocks"))
-            starts, text = starts[shared], text[shared]
-            first = _among(_tagged(_window_hashes(words, starts, size), text), _listed(batch, "firsts"))
-            known = starts[~first]
-            # Windows that follow one another word by word make up one factor.
-            cover = np.zeros(len(words.hashes) + 1, np.int64)
+            starts, text, cover = _open_windows(batch, words, size)
+            known = starts[~_among(_tagged(_window_hashes(words, starts, size), text), _listed(batch, "firsts"))]
             np.add.at(cover, known, 1)
             np.add.at(cover, known + size, -1)
-            gone = np.cumsum(cover[:-1]) > 0
-            yield _without(batch, words, gone)
+            yield _without(batch, words, np.cumsum(cover[:-1]) > 0)
 
     return run
 
@@ -168,19 +266,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, carry:
     goes, and a newline for each cut.  A null text has no words and stays null; a passage
     repeated only inside one document stays.
 
-    No shuffle gathers a passage's documents: the first document of each hash is a minimum
-    that Spark takes before it shuffles, and each document is told only which of its own
-    blocks and windows no earlier document has.
+    The first document of each hash is a minimum that Spark takes before it shuffles.  Each document is
+    told the factors it consists of, and which of its own marks and windows no other document has before it.
     """
     carried = F.struct(F.lit(None).cast("int").alias("_"), *carry).alias("carried")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), carried)
     packing = StructType.fromDDL("doc_id long, packed binary, size long").add(docs.schema["carried"])
     packed = docs.mapInArrow(_pack, packing)
-    blocks = docs.drop("carried").mapInArrow(_blocks(window), "hash long, doc_id long")
-    once = (
-        blocks.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
-    )
-    known = cut_lineage(once.groupBy("doc_id").agg(F.collect_list("hash").alias("blocks")))
+    texts = docs.drop("carried")
+    index = _indexed(texts, window)
+    factor = StructType.fromDDL(_FACTOR)
+    marks = index.where("first.start < 0 and first.doc_id = last").select("first.doc_id", "hash", F.lit(None).cast(factor).alias("factor"))
+    factors = _factors(texts, index, window).select("doc_id", F.lit(None).cast("long"), F.struct(*factor.names))
+    lists = (F.collect_list("hash").alias("marks"), F.collect_list("factor").alias("factors"))
+    known = cut_lineage(marks.union(factors).groupBy("doc_id").agg(*lists))
     windows = packed.drop("carried").join(known, "doc_id", "left").mapInArrow(_candidates(window), "hash long, doc_id long")
     firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
     firsts = cut_lineage(firsts.groupBy("doc_id").agg(F.collect_list("hash").alias("firsts")))

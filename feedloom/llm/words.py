@@ -37,7 +37,7 @@ _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of the hash base and of its inverse modulo 2^64."""
     size = max(_HASH_BYTES, 1 << (n - 1).bit_length())
     if size not in _POWERS:
@@ -99,7 +99,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + _HASH_BYTES, "right")))
         low, high = starts[at], ends[to - 1]
-        up, down = _powers(int(high - low) + 1)
+        up, down = powers(int(high - low) + 1)
         sums = np.zeros(high - low + 1, np.uint64)
         np.cumsum(table[data[low:high]] * up[:-1], out=sums[1:])
         s = starts[at:to] - low

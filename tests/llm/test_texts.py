@@ -89,6 +89,41 @@ def test_repeated_passages_match_a_scan_in_order(documents, texts, nothing):
     assert repeated.remove_repeated_passages(nothing).count() == 0
 
 
+def _copied_texts():
+    """Made-up texts that share passages of 30 to 300 words, some of them cut from copies."""
+    draw = np.random.default_rng(8)
+    texts = [[f"w{x}" for x in draw.integers(0, 5000, 400)] for _ in range(4)]
+    for _ in range(60):
+        parts = []
+        for _ in range(draw.integers(1, 5)):
+            source = texts[draw.integers(0, len(texts))]
+            length = int(draw.choice([30, 49, 50, 51, 60, 120, 300]))
+            start = draw.integers(0, max(1, len(source) - length))
+            parts += source[start : start + length] + [f"n{x}" for x in draw.integers(0, 9999, draw.integers(0, 30))]
+        texts.append(parts)
+    return texts + [["same"] * 200, ["same"] * 130, texts[0], texts[0][::-1]]
+
+
+def test_factors_name_the_words_they_were_copied_from(spark):
+    texts = _copied_texts()
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    factors = repeated.passage_factors(docs).collect()
+    for r in factors:
+        copy = texts[r["doc_id"]][r["start"] : r["start"] + r["length"]]
+        assert r["source"] < r["doc_id"] and r["length"] >= 50 and len(copy) == r["length"]
+        assert texts[r["source"]][r["source_start"] : r["source_start"] + r["length"]] == copy
+    # A whole copy is one factor, but for what lies beyond its first and last mark.
+    (whole,) = [r for r in factors if r["doc_id"] == len(texts) - 2]
+    assert whole["source"] == 0 and whole["length"] > 300
+    # What is removed is exact all the same.
+    seen, want = set(), {}
+    for i, words in enumerate(texts):
+        windows = [tuple(words[j : j + 50]) for j in range(len(words) - 49)]
+        want[i] = len({j + k for j, w in enumerate(windows) if w in seen for k in range(50)})
+        seen.update(windows)
+    assert {r["doc_id"]: r["n_removed"] for r in repeated.remove_repeated_passages(docs).collect()} == want
+
+
 # Made-up addresses and numbers.
 PRIVATE = [
     (1, None), (2, ""), (3, "a@b.c+x@d.e.f 1.2.3.4.5 0001.2.3.255 256.1.1.1"),
