@@ -140,10 +140,13 @@ def train(docs: DataFrame) -> LanguageModel:
     calibrate; only their piece counts reach the driver.
     """
     labelled = docs.where("lang is not null and text is not null")
-    size = SAMPLE_DOCS + CALIBRATION_DOCS
-    order = F.xxhash64("doc_id")
+    size, span = SAMPLE_DOCS + CALIBRATION_DOCS, 1 << 32
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(span))
+    # Of a frequent language, hashes low enough for about twice the sample are all that is ranked.
+    counts = broadcast_if_small(labelled.groupBy("lang").count())
+    low = labelled.select("doc_id", "lang").join(counts, "lang").where(order / span * F.col("count") <= 2 * size)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
-    picked = labelled.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= size).select("doc_id")
+    picked = low.withColumn("rank", rank).where(F.col("rank") <= size).select("doc_id")
     counted = (
         labelled.join(broadcast_if_small(picked), "doc_id", "left_semi")
         .select("text", F.concat(F.lpad(F.hex(order), 16, "0"), "lang").alias("lang"))

@@ -1,7 +1,7 @@
 """Licence notices in documents, found by a paragraph classifier and confirmed by templates.
 
 A logistic regression over hashed word one- to three-grams tells the licence family of each
-line, and of each passage over several lines that holds much of a notice.  It is trained in
+line, and of each passage, inside a line or over several, that holds much of a notice.  It is trained in
 numpy on varied copies of the notices below and on ordinary lines of the corpus.  A prediction counts only if the paragraph also holds
 enough of a notice of that family; what reads like a licence but matches none is ``unknown``.
 """
@@ -21,16 +21,24 @@ from feedloom.llm.words import mix, slices, split_words, text_bytes
 
 # Licence families and the wordings by which a document names or grants them.
 NOTICES = {
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "Released under the GNU AGPL version 3.",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
+        "Apache License Version 2.0, January 2004",
     ],
     "BSD": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Released under the BSD 3-Clause License.",
     ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -47,10 +55,19 @@ NOTICES = {
         "To the extent possible under law, the author has dedicated all copyright to this work to the public domain under CC0.",
         "Released under CC0 1.0 Universal.",
     ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Released under the GNU GPL version 2.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
     ],
     "LGPL": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
@@ -65,9 +82,35 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
     ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+# Identifiers that follow the tag "SPDX-License-Identifier:" in source files.
+TAGS = {
+    "AGPL": ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"],
+    "Apache-2.0": ["Apache-2.0"],
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    "BSL-1.0": ["BSL-1.0"],
+    "CC-BY": ["CC-BY-4.0"],
+    "CC-BY-NC": ["CC-BY-NC-4.0"],
+    "CC-BY-SA": ["CC-BY-SA-4.0"],
+    "CC0": ["CC0-1.0"],
+    "EPL-2.0": ["EPL-2.0"],
+    "GPL": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "ISC": ["ISC"],
+    "LGPL": ["LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"],
+    "MIT": ["MIT"],
+    "MPL-2.0": ["MPL-2.0"],
+    "Unlicense": ["Unlicense"],
 }
 UNKNOWN, NONE = "unknown", "none"
 FAMILIES = sorted(NOTICES)
+
+
+def wordings(family: str) -> list[str]:
+    """Notices and tags of a family."""
+    return NOTICES[family] + [f"SPDX-License-Identifier: {tag}" for tag in TAGS[family]]
+
+
 # Words that licence notices of other families are made of; these train the unknown class.
 OTHER_NOTICES = [
     "Licensed under the {} License, version {}.",
@@ -146,7 +189,7 @@ def train(ordinary: list[str], epochs: int = 8, rate: float = 1.0) -> LicenseMod
     classes = [*FAMILIES, UNKNOWN, NONE]
     texts, want = [], []
     for k, family in enumerate(FAMILIES):
-        for notice in NOTICES[family]:
+        for notice in wordings(family):
             texts += [notice, *(_varied(draw, notice) for _ in range(COPIES))]
             want += [k] * (COPIES + 1)
     for notice in OTHER_NOTICES:
@@ -180,17 +223,18 @@ def train(ordinary: list[str], epochs: int = 8, rate: float = 1.0) -> LicenseMod
     return model
 
 
-def _templates() -> list[tuple[int, np.ndarray]]:
-    """Family and three-grams of each notice."""
+def _templates() -> list[tuple[int, int, np.ndarray]]:
+    """Family, words in an n-gram, and n-grams of each wording: three words, or two for a tag."""
     out = []
     for k, family in enumerate(FAMILIES):
-        for notice in NOTICES[family]:
-            out.append((k, np.unique(paragraphs(pa.array([notice])).grams[2][0])))
+        for notice in wordings(family):
+            size = min(3, len(notice.split()))
+            out.append((k, size, np.unique(paragraphs(pa.array([notice])).grams[size - 1][0])))
     return out
 
 
-def _wrapped(column: pa.Array, templates: list[tuple[int, np.ndarray]]) -> list[tuple[int, int, int, float, np.ndarray]]:
-    """Passages over several lines that hold enough of a notice.
+def _passages(column: pa.Array, templates: list[tuple[int, int, np.ndarray]]) -> list[tuple[int, int, int, float, np.ndarray]]:
+    """Passages, inside a line or over several, that hold enough of a notice.
 
     Consecutive lines that aren't blank, comment marks aside, are read as one paragraph, and every
     window in it a little longer than the notice is compared.  Returns first and last line (over
@@ -200,27 +244,28 @@ def _wrapped(column: pa.Array, templates: list[tuple[int, np.ndarray]]) -> list[
     column = pc.replace_substring_regex(column.fill_null(""), MARKS, " ")
     data, offsets = text_bytes(column)
     words = split_words(column, lower=True)
-    if len(words.hashes) < 3:
+    if len(words.hashes) < 2:
         return []
     breaks = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
     line = np.searchsorted(breaks[breaks < len(data)], words.starts, "right") - 1
     text = np.searchsorted(offsets, words.starts, "right")
     # A line without words, or another text, starts a new paragraph.
     block = np.concatenate([[0], np.cumsum((np.diff(line) > 1) | (np.diff(text) > 0))])
-    grams = [words.hashes]
+    grams, known = [words.hashes], {}
     for size in (2, 3):
         grams.append(mix(grams[-1][:-1] * np.uint64(3) + words.hashes[size - 1 :]))
-    known = np.flatnonzero((block[2:] == block[:-2]) & np.isin(grams[2], np.concatenate([t for _, t in templates])))
+        wanted = np.concatenate([t for _, n, t in templates if n == size])
+        known[size] = np.flatnonzero((block[size - 1 :] == block[: len(grams[-1])]) & np.isin(grams[-1], wanted))
     found = []
-    for family, template in templates:
-        at = known[np.isin(grams[2][known], template)]
-        # Last of these three-grams in the window that each of them starts.
+    for family, size, template in templates:
+        at = known[size][np.isin(grams[size - 1][known[size]], template)]
+        # Last of these n-grams in the window that each of them starts.
         last = np.minimum(np.searchsorted(at, at + int(1.5 * len(template)) + 3), np.searchsorted(block[at], block[at], "right")) - 1
         least, done = LEAST_OVERLAP * len(template), -1
         for i in np.flatnonzero(last - np.arange(len(at)) + 1 >= least):
-            low, high = at[i], at[last[i]] + 2
-            overlap = len(np.unique(grams[2][at[i : last[i] + 1]])) / len(template)
-            if low > done and line[low] < line[high] and overlap >= LEAST_OVERLAP:
+            low, high = at[i], at[last[i]] + size - 1
+            overlap = len(np.unique(grams[size - 1][at[i : last[i] + 1]])) / len(template)
+            if low > done and overlap >= LEAST_OVERLAP:
                 done = high
                 own = np.concatenate([g[low : high + 2 - k] for k, g in enumerate(grams, 1)])
                 found.append((int(line[low]), int(line[high]), family, overlap, (own & np.uint64(BUCKETS - 1)).astype(np.int64)))
@@ -236,7 +281,7 @@ def _scan(model: LicenseModel):
             likely = np.flatnonzero(shares[:, -1] < 0.5)
             value, line = found.grams[2]
             rows, taken = [], set()
-            for low, high, family, overlap, own in _wrapped(batch.column("text"), templates):
+            for low, high, family, overlap, own in _passages(batch.column("text"), templates):
                 share = model.shares(own, np.zeros(len(own), np.int64), 1)[0]
                 lines = {(i, family) for i in range(low, high + 1)}
                 if share[: len(FAMILIES)].argmax() == family and share[family] >= model.threshold and not lines & taken:
@@ -247,10 +292,10 @@ def _scan(model: LicenseModel):
             for i in likely:
                 own = np.unique(value[np.searchsorted(line, i) : np.searchsorted(line, i, "right")])
                 family = int(shares[i, : len(FAMILIES)].argmax())
-                overlap = max(len(np.intersect1d(own, t)) / len(t) for k, t in templates if k == family)
+                overlap = max(len(np.intersect1d(own, t)) / len(t) for k, n, t in templates if k == family and n == 3)
                 sure = shares[i, family] >= model.threshold and overlap >= LEAST_OVERLAP
                 if (i, family) in taken if sure else i in covered:
-                    continue  # part of a notice over several lines
+                    continue  # part of a notice found above
                 score = shares[i, family] if sure else 1 - shares[i, -1]
                 first = int(np.searchsorted(found.text, found.text[i]))
                 rows.append((int(found.text[i]), int(i) - first, FAMILIES[family] if sure else UNKNOWN, float(score), float(overlap)))
@@ -283,7 +328,7 @@ def ordinary_lines(docs: DataFrame) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Find licence notices in every text, on one line or wrapped over several.
+    """Find licence notices and tags in every text, anywhere in a line or wrapped over several.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns a row for each passage that
     reads like a licence notice: ``doc_id``, ``paragraph`` (its first line, from 0), ``family`` or ``unknown``,

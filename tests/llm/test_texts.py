@@ -228,6 +228,27 @@ def test_licence_notices(spark, documents, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+def test_licence_notices_inside_long_lines_and_tags(spark):
+    draw = np.random.default_rng(1)
+    filler = [f"{a}{b}" for a in ("be", "co", "da", "fu") for b in ("lan", "mor", "tis", "vek", "zun")]
+
+    def line(notice):
+        before, after = (" ".join(filler[x] for x in draw.integers(0, 20, 150)) for _ in range(2))
+        return f"{before} {notice} {after}"
+
+    cases = [
+        ("MIT", line(licenses.NOTICES["MIT"][1])), ("Apache-2.0", line(licenses.NOTICES["Apache-2.0"][1])),
+        ("MIT", "# SPDX-License-Identifier: MIT\nimport os"), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+        ("AGPL", "/* SPDX-License-Identifier: AGPL-3.0-or-later */"), ("AGPL", licenses.NOTICES["AGPL"][1]), ("GPL", licenses.NOTICES["GPL"][1]),
+        ("LGPL", licenses.NOTICES["LGPL"][1]), ("ISC", licenses.NOTICES["ISC"][0]),
+        ("GPL", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007"),
+        (None, line("a license to drive")),
+    ]
+    rows = [(i, text) for i, (_, text) in enumerate(cases)] + [(100 + i, line("and")) for i in range(50)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where(F.col("family") != licenses.UNKNOWN).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in got) == [(i, family) for i, (family, _) in enumerate(cases) if family]
+
+
 def test_licence_notices_wrapped_over_lines(spark):
     headers = {
         "MIT": """/*
