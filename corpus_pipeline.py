@@ -3,11 +3,15 @@
 Each stage takes what the one before kept, with the columns of ``documents``, and hands on the
 same columns; the last returns the packed pieces.  ``run`` writes every stage's result to the
 work folder and reads it again, so a lost executor costs part of one stage only.
+
+The language stage drops documents whose text is null or has no letter.  A text that a later
+stage leaves empty stays, as a piece with nothing but the end-of-document id.
 """
 
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from feedloom.llm.near_text import near_duplicates
 from feedloom.llm.packing import pack
 from feedloom.llm.personal import find_personal_data, mask_spans
 from feedloom.llm.repeated import remove_repeated_passages
-from feedloom.session import broadcast_if_small, cut_lineage, new_work_path
+from feedloom.session import broadcast_if_small, cut_lineage, new_work_path, work_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -67,10 +71,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every stage to the ``documents`` table in ``folder``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    for name, stage in STAGES:
-        path = new_work_path(spark, name.replace(" ", "-"))
+    """Apply every stage to the ``documents`` table in ``folder``.
+
+    What a stage wrote is deleted once the next one has read it; only the last result stays.
+    """
+    docs, read = spark.read.parquet(f"{folder}/documents.parquet"), ExitStack()
+    try:
+        for name, stage in STAGES[:-1]:
+            written = ExitStack()
+            docs = written.enter_context(work_table(stage(spark, docs, folder), name.replace(" ", "-")))
+            read.close()
+            read = written
+        name, stage = STAGES[-1]
+        path = new_work_path(spark, name)
         stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    finally:
+        read.close()
+    return spark.read.parquet(path)
