@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.llm.words import SLICE_BYTES, Words, inside, mix, owners, powers, runs, slices, split_words
-from feedloom.session import cut_lineage
+from feedloom.session import broadcast_if_small, cut_lineage
 
 WINDOW_WORDS = 50
 MARK_WORDS = 10
+COMMON = 1000
 _FACTOR = "start long, length long, source long, source_start long"
 
 
@@ -115,18 +116,30 @@ def _joined(size: int):
 
 
 def _indexed(docs: DataFrame, size: int) -> DataFrame:
-    """First place and last document of every block and mark."""
+    """First place, last document and number of places of every block and mark."""
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    return docs.mapInArrow(_index(size, marks=True), _INDEX).groupBy("hash").agg(first, F.max("doc_id").alias("last"))
+    places = docs.mapInArrow(_index(size, marks=True), _INDEX).groupBy("hash")
+    return places.agg(first, F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
 
 
 def _factors(docs: DataFrame, index: DataFrame, size: int) -> DataFrame:
-    known = index.where("first.start >= 0 and first.doc_id < last").select(
-        "hash", F.col("first.doc_id").alias("source"), F.col("first.start").alias("source_start")
+    known = cut_lineage(
+        index.where("first.start >= 0 and first.doc_id < last").select(
+            "hash", F.col("first.doc_id").alias("source"), F.col("first.start").alias("source_start"), "n"
+        )
     )
-    copied = docs.mapInArrow(_index(size, marks=False), _INDEX).join(known, "hash").where("source < doc_id")
-    found = copied.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "source", "source_start")).alias("found"))
-    return found.mapInArrow(_joined(size), f"doc_id long, {_FACTOR}")
+    # Blocks in more than one of COMMON documents are few, and find their copies without a shuffle,
+    # which would bring all copies of a block to one task.
+    common = F.col("n") > docs.count() / COMMON
+    source = F.struct("source", "source_start")
+    often = broadcast_if_small(known.where(common).select("hash", source.alias("often")))
+    seldom = known.where(~common).select(F.col("hash").alias("key"), source.alias("seldom"))
+    copies = docs.mapInArrow(_index(size, marks=False), _INDEX).join(often, "hash", "left")
+    # What is found already is spread by its place.
+    key = F.when(F.col("often").isNull(), F.col("hash")).otherwise(F.xxhash64("doc_id", "start"))
+    placed = copies.withColumn("key", key).join(seldom, "key", "left").withColumn("from", F.coalesce("often", "seldom"))
+    copied = placed.where("from.source < doc_id").select("doc_id", F.struct("start", "length", "from.*").alias("copy"))
+    return copied.groupBy("doc_id").agg(F.collect_list("copy").alias("found")).mapInArrow(_joined(size), f"doc_id long, {_FACTOR}")
 
 
 def passage_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -104,7 +105,9 @@ def _copied_texts():
     return texts + [["same"] * 200, ["same"] * 130, texts[0], texts[0][::-1]]
 
 
-def test_factors_name_the_words_they_were_copied_from(spark):
+@pytest.mark.parametrize("common", [1, 30, 1000])  # no, some or all copied blocks are common ones
+def test_factors_name_the_words_they_were_copied_from(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated, "COMMON", common)
     texts = _copied_texts()
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
     factors = repeated.passage_factors(docs).collect()
