@@ -69,19 +69,20 @@ def _tagged(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(values ^ mix(text.astype(np.uint64) + np.uint64(1)))
 
 
-def _index(size: int, marks: bool):
-    """Reference blocks, and with ``marks`` also the marks themselves, with -1 as their start."""
+def _index(size: int, marks: bool = False):
+    """Reference blocks of each text, or its marks only, which have no place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, ids = split_words(batch.column("text")), batch.column("doc_id").to_numpy()
-            start, length, text, hashes = _blocks(words, size)
             if marks:
-                _, owner, mark = _windows(words, size)
-                new = np.ones(len(mark), bool)  # neighbours mostly share a mark
-                new[1:] = (mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1])
-                start, length = (np.append(x, np.full(new.sum(), -1)) for x in (start, length))
-                text, hashes = np.append(text, owner[new]), np.append(hashes, mark[new])
+                _, text, hashes = _windows(words, size)
+                new = np.ones(len(hashes), bool)  # neighbours mostly share a mark
+                new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+                text, hashes = text[new], hashes[new]
+                start = length = np.zeros(len(text), np.int64)
+            else:
+                start, length, text, hashes = _blocks(words, size)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array(ids[text]), pa.array(start), pa.array(length)], ["hash", "doc_id", "start", "length"]
             )
@@ -115,16 +116,12 @@ def _joined(size: int):
     return run
 
 
-def _indexed(docs: DataFrame, size: int) -> DataFrame:
-    """First place, last document and number of places of every block and mark."""
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    places = docs.mapInArrow(_index(size, marks=True), _INDEX).groupBy("hash")
-    return places.agg(first, F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n"))
-
-
-def _factors(docs: DataFrame, index: DataFrame, size: int) -> DataFrame:
+def _factors(docs: DataFrame, size: int) -> DataFrame:
+    places = docs.mapInArrow(_index(size), _INDEX).groupBy("hash").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("n")
+    )
     known = cut_lineage(
-        index.where("first.start >= 0 and first.doc_id < last").select(
+        places.where("first.doc_id < last").select(
             "hash", F.col("first.doc_id").alias("source"), F.col("first.start").alias("source_start"), "n"
         )
     )
@@ -134,7 +131,7 @@ def _factors(docs: DataFrame, index: DataFrame, size: int) -> DataFrame:
     source = F.struct("source", "source_start")
     often = broadcast_if_small(known.where(common).select("hash", source.alias("often")))
     seldom = known.where(~common).select(F.col("hash").alias("key"), source.alias("seldom"))
-    copies = docs.mapInArrow(_index(size, marks=False), _INDEX).join(often, "hash", "left")
+    copies = docs.mapInArrow(_index(size), _INDEX).join(often, "hash", "left")
     # What is found already is spread by its place.
     key = F.when(F.col("often").isNull(), F.col("hash")).otherwise(F.xxhash64("doc_id", "start"))
     placed = copies.withColumn("key", key).join(seldom, "key", "left").withColumn("from", F.coalesce("often", "seldom"))
@@ -149,7 +146,7 @@ def passage_factors(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     the document with the smallest id that holds its first block, and the factor's first word there.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return _factors(docs, _indexed(docs, window), window)
+    return _factors(docs, window)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,10 +284,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, carry:
     packing = StructType.fromDDL("doc_id long, packed binary, size long").add(docs.schema["carried"])
     packed = docs.mapInArrow(_pack, packing)
     texts = docs.drop("carried")
-    index = _indexed(texts, window)
+    marks = texts.mapInArrow(_index(window, marks=True), _INDEX).groupBy("hash").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
+    )
     factor = StructType.fromDDL(_FACTOR)
-    marks = index.where("first.start < 0 and first.doc_id = last").select("first.doc_id", "hash", F.lit(None).cast(factor).alias("factor"))
-    factors = _factors(texts, index, window).select("doc_id", F.lit(None).cast("long"), F.struct(*factor.names))
+    marks = marks.where("doc_id = last").select("doc_id", "hash", F.lit(None).cast(factor).alias("factor"))
+    factors = _factors(texts, window).select("doc_id", F.lit(None).cast("long"), F.struct(*factor.names))
     lists = (F.collect_list("hash").alias("marks"), F.collect_list("factor").alias("factors"))
     known = cut_lineage(marks.union(factors).groupBy("doc_id").agg(*lists))
     windows = packed.drop("carried").join(known, "doc_id", "left").mapInArrow(_candidates(window), "hash long, doc_id long")
