@@ -198,6 +198,37 @@ def test_identifiers_that_only_a_found_context_reveals(spark):
     assert _masked(spark, [*texts, "Enter the login name other-77x here"])[-1] == "Enter the login name <EMAIL> here"
 
 
+def test_values_are_found_in_every_common_form(spark):
+    # Made-up members, whose addresses teach the context "member:".
+    known = [f"Write to the member: user{i}@mail.example today" for i in range(20)]
+    forms = {
+        "member:AB12345 is in": "member:<EMAIL> is in",
+        '{"id": 7, "member":"AB12345"}': '{"id": 7, "member":"<EMAIL>"}',
+        "the member: DE89 3704 0044 0532 0130 00.": "the member: <EMAIL>.",
+        "the member: AB12345.": "the member: <EMAIL>.",
+        "the member: (AB-12345), then": "the member: (<EMAIL>), then",
+    }
+    assert _masked(spark, [*known, *forms])[20:] == list(forms.values())
+
+
+def test_dates_times_and_amounts_are_left_alone(spark):
+    # Made-up addresses; half of what follows "member:" is no address.
+    known = [f"Write to us at user{i}@mail.example or member: user{i}@mail.example" for i in range(20)]
+    known += [f"member: AB{i}2345" for i in range(10)]
+    plain = ["we met with us at 10:300 there", "member: 2024-05-17", "member: 17.05.2024", "member: 1200.50"]
+    assert _masked(spark, [*known, *plain])[30:] == plain
+
+
+def test_a_text_with_very_many_addresses(spark):
+    count = 20_000
+    text = " ".join(f"u{i}@a.example id{i:05}" for i in range(count))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = personal.find_personal_data(docs)
+    assert found.select("n_email", F.size("base")).first() == (count, count)
+    masked = found.join(docs, "doc_id").select(personal.mask_spans(F.col("text"), F.col("base"))).first()[0]
+    assert masked == " ".join(f"<EMAIL> id{i:05}" for i in range(count))
+
+
 def _made_up_languages():
     draw = np.random.default_rng(3)
     parts = {"aa": "ka lo mi tu re".split(), "bb": "sch ung pf ein zw".split()}
