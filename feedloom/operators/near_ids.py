@@ -54,7 +54,8 @@ def misspelt_ids(records: DataFrame, column: str = "cve_nss", digits: int = ID_D
     other = keyed.select(F.col("id").alias("other"), F.col("records").alias("other_records"), "left")
     # Of two well-formed ids the smaller looks for the larger.
     once = (F.col("id") < F.col("other")) | ~F.col("other").rlike(rf"^[0-9]{{{digits}}}\z")
-    pairs = good.join(other, "left").where((F.col("id") != F.col("other")) & once & _one_error_apart(F.col("id"), F.col("other")))
+    # Ids grow more than tenfold here, which Spark's size estimate misses: neither side may be broadcast.
+    pairs = good.join(other.hint("merge"), "left").where((F.col("id") != F.col("other")) & once & _one_error_apart(F.col("id"), F.col("other")))
     first = F.col("id") < F.col("other")
     return pairs.select(
         F.least("id", "other").alias("id"),

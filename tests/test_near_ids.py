@@ -38,3 +38,9 @@ def test_pairs_match_brute_force(spark):
     want = {(*sorted(p), *(counts[t] for t in sorted(p))) for p in itertools.combinations(ids, 2) if any(map(good, p)) and _one_apart(*p)}
     got = [tuple(r) for r in misspelt_ids(spark.createDataFrame([(t, "x") for t in made], "cve_nss string, id string")).collect()]
     assert len(want) > 100 and set(got) == want and len(got) == len(want)
+
+
+def test_shortened_ids_are_never_broadcast(spark, capsys):
+    misspelt_ids(spark.createDataFrame([("00000000000",), ("00000000001",)], "cve_nss string")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
