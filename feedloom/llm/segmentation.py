@@ -15,9 +15,11 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,12 +87,11 @@ class Lattice:
             total[i] = top + math.log(sum([exp(x[2] - top) for x in found])) if len(found) > 1 else top
             edges[i] = found
         first = len(self.edge_at) - 1
-        for i, found in enumerate(edges):
-            for piece, j, value in found:
-                self.piece.append(piece)
-                self.after.append(first + j if j < size else -1)
-                self.chance.append(value - total[i])
-            self.edge_at.append(len(self.piece))
+        at = len(self.piece)
+        self.piece.extend([x[0] for found in edges for x in found])
+        self.after.extend([first + x[1] if x[1] < size else -1 for found in edges for x in found])
+        self.chance.extend([x[2] - behind for found, behind in zip(edges, total, strict=False) for x in found])
+        self.edge_at.extend(accumulate([at + len(edges[0]), *map(len, edges[1:])]))
         self.first[word] = first
         return first
 
@@ -242,10 +243,11 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         model = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Vocabulary(model).bytes
+        pieces = pa.array(Vocabulary(model).bytes, pa.binary())
         for batch in batches:
-            rows = (x.values for x in batch.column("ids"))
-            texts = [None if x is None else b"".join(map(pieces.__getitem__, x.to_pylist())) for x in rows]
+            ids = batch.column("ids")
+            parts = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
+            texts = pc.if_else(ids.is_valid(), pc.binary_join(parts, b""), None).to_pylist()
             # The first space is the one that encoding puts before every text.
             texts = [x if x is None else x.removeprefix(b" ").decode(errors="replace") for x in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
@@ -255,12 +257,14 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def segmentation_samples(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
-    """Sampled segmentations of ``documents`` in ``folder``, with a hash in place of their ids.
+    """Sampled segmentations of ``documents`` in ``folder``, each decoded again.
 
-    The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    Hashes stand for the piece ids and for the text that they decode to.  The model defaults to
+    ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    samples = sample_segmentations(spark.read.parquet(f"{folder}/documents.parquet"), file)
+    samples = decode_pieces(sample_segmentations(spark.read.parquet(f"{folder}/documents.parquet"), file), file)
     return samples.select(
-        "doc_id", "sample", F.size("ids").alias("n_pieces"), "log_probability", "log_inclusion", F.xxhash64("ids").alias("ids_hash")
+        "doc_id", "sample", F.size("ids").alias("n_pieces"), "log_probability", "log_inclusion",
+        F.xxhash64("ids").alias("ids_hash"), F.xxhash64("text").alias("text_hash"),
     )

@@ -83,6 +83,15 @@ def test_segmentations_are_distinct_and_decode_to_the_text(documents, texts, not
     assert segmentation.sample_segmentations(nothing, PIECES).count() == 0
 
 
+def test_the_query_decodes_every_sample_to_its_text(spark, tmp_path):
+    made = [(1, "two  words "), (2, " caf\u00e9 \U0001f600\n"), (3, ""), (4, None)]
+    spark.createDataFrame(made, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    want = {r["doc_id"]: r["h"] for r in spark.createDataFrame(made, "doc_id long, text string").selectExpr(
+        "doc_id", "xxhash64(coalesce(text, '')) AS h").collect()}
+    rows = segmentation.segmentation_samples(spark, str(tmp_path), PIECES).collect()
+    assert {r["doc_id"] for r in rows} == set(want) and all(r["text_hash"] == want[r["doc_id"]] for r in rows)
+
+
 def test_first_two_samples_follow_the_law_of_draws_without_replacement():
     with open(PIECES, "rb") as f:
         sampler = segmentation.Sampler(f.read())
