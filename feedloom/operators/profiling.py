@@ -215,21 +215,24 @@ def latest_across_files(files: DataFrame, lines: DataFrame, folder: str = layout
     runs before the shuffle as well as after it, so hot keys stay cheap.
     """
     detail = listed_files(files, folder).where(F.col("kind") == DETAIL)
-    parsed = parse_fixed_width(
-        lines_of(lines, detail, folder, extra=("modified_at",)).where(non_blank(F.col("line"))),
-        keep=("file_name", "line_no", "modified_at"),
-    )
-    trimmed = parsed.select(
-        "file_name", "line_no", "modified_at", *[clean_value(F.col(c)).alias(c) for c in layout.DETAIL_FIELDS]
+    found = lines_of(lines, detail, folder, extra=("modified_at",)).where(non_blank(F.col("line")))
+    record = F.substring(F.col("line"), 1, layout.RECORD_LENGTH)
+    # Trimmed key fields, padded to their width again, make one short text that sorts in little memory.
+    key = [
+        F.rpad(F.coalesce(clean_value(F.substring(record, f.start, f.length)), F.lit("")), f.length, " ")
+        for f in layout.DETAIL_LAYOUT
+        if f.name in layout.KEY_FIELDS
+    ]
+    slim = found.select(
+        "file_name", "line_no", "modified_at", F.concat(*key).alias("_key"),
+        F.substring(record, layout.KEY_LENGTH + 1, layout.RECORD_LENGTH - layout.KEY_LENGTH).alias("_rest"),
     )
-    order = Window.partitionBy(*layout.KEY_FIELDS).orderBy(
+    order = Window.partitionBy("_key").orderBy(
         F.col("modified_at").desc(), F.col("file_name").desc(), F.col("line_no").desc()
     )
-    return (
-        trimmed.withColumn("_rank", F.row_number().over(order))
-        .where("_rank = 1")
-        .select("file_name", "line_no", *layout.DETAIL_FIELDS)
-    )
+    kept = slim.withColumn("_rank", F.row_number().over(order)).where("_rank = 1")
+    parsed = parse_fixed_width(kept.select("file_name", "line_no", F.concat("_key", "_rest").alias("line")))
+    return parsed.select("file_name", "line_no", *[clean_value(F.col(c)).alias(c) for c in layout.DETAIL_FIELDS])
 
 
 def office_crosswalk_coverage(published: DataFrame) -> DataFrame:

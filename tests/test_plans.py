@@ -3,6 +3,7 @@
 import os
 
 from feedloom.jobs import landing
+from feedloom.operators import profiling
 
 
 def _plan(df):
@@ -54,3 +55,21 @@ def test_last_record_filters_limit_before_the_shuffle(spark, data_root):
     for job in (landing.keep_last, landing.latest_across_files):
         plan = _plan(job(spark, folder))
         assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_latest_records_are_sorted_by_one_short_key(spark, capsys):
+    files = spark.createDataFrame(
+        [("/data/landing/movtos/EACEMEX_20230101_1.txt", "EACEMEX_20230101_1.txt", "/data/landing/movtos/", "2023-01-01")],
+        "file_path string, file_name string, folder string, modified_at string",
+    )
+    # Made-up lines: the same key once padded by a tab, once cut short.
+    made = [(1, "A1234567\t 1"), (2, "A1234567  1"), (3, "B")]
+    lines = spark.createDataFrame(
+        [("/data/landing/movtos/EACEMEX_20230101_1.txt", n, text) for n, text in made], "file_path string, line_no long, line string"
+    )
+    latest = profiling.latest_across_files(files, lines)
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(_key" in plan
+    assert sorted((r["line_no"], r["CVE_PATRON"], r["PERIODO"]) for r in latest.collect()) == [
+        (2, "A1234567", "1"), (3, "B", None)]
