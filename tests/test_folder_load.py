@@ -26,6 +26,7 @@ TOTALS_SCHEMA = "file_name string, declared_rows string, spare_1 string, spare_2
 def _tables(spark, root):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS lt_folder LOCATION '{root}/lt_folder.db'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS te_folder LOCATION '{root}/te_folder.db'")
+    spark.sql("DROP TABLE IF EXISTS lt_folder.carga")
     published = ", ".join(f"{c} string" for c in layout.PUBLISHED_COLUMNS)
     tables.overwrite_table(spark.createDataFrame([], published), "te_folder.carga")
     tables.overwrite_table(spark.createDataFrame([], TOTALS_SCHEMA), "te_folder.totales")
