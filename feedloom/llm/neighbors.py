@@ -3,7 +3,9 @@
 A code is cut into four segments of 16 bits.  If two codes differ in at most 4r + 3 bits, one
 of their segments differs in at most r.  The search looks up every segment within radius
 0, 1, 2 and so on, checks whole codes, and a query ends once its k nearest lie within what
-the radii so far must have found.
+the radii so far must have found.  As soon as a query has k codes, the farthest of them is its
+limit: codes beyond it are dropped where they are met, and segments that could only lead to
+such codes aren't looked up.
 """
 
 from __future__ import annotations
@@ -60,6 +62,19 @@ def _flips(radius: int) -> Column:
     return F.array(*(F.lit(x) for x in range(1 << SEGMENT_BITS) if x.bit_count() == radius))
 
 
+def _look_up(active: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """Codes within each query's limit that have a segment ``radius`` bits away from the query's."""
+    probes = active.select("query", "limit", F.posexplode(_segments(F.col("query"))).alias("place", "own"))
+    # A code that neither smaller radii nor the places before this one find differs in at least so many bits.
+    probes = probes.where(F.col("place") + radius * SEGMENTS <= F.col("limit"))
+    flipped = F.transform(_flips(radius), lambda x: F.col("own").bitwiseXOR(x))
+    probes = probes.select("query", "limit", F.explode(flipped).alias("key"))
+    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+    # As part of the join, the limit keeps far codes from ever becoming rows.
+    near = (probes["key"] == index["key"]) & (distance <= F.col("limit"))
+    return probes.join(index, near).select("query", "code", "first", "n", distance.alias("distance"))
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """The ``k`` codes nearest to each query by Hamming distance, ties by the smaller id.
 
@@ -76,17 +91,14 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBORS) -> D
     index = classes.select("code", F.element_at("ids", 1).alias("first"), F.size("ids").alias("n"), F.explode(_segments(F.col("code"))).alias("key"))
     index = cut_lineage(index)
     wanted = min(k, classes.agg(F.sum(F.size("ids"))).first()[0] or 0)
-    active = cut_lineage(queries.where("code is not null").select(F.col("code").alias("query")).distinct())
+    active = queries.where("code is not null").select(F.col("code").alias("query")).distinct()
+    active = cut_lineage(active.withColumn("limit", F.lit(SEGMENTS * SEGMENT_BITS)))
     best_first = Window.partitionBy("query").orderBy("distance", "first")
     found = done = None
     for radius in range(SEGMENT_BITS + 1):
         if not wanted or active.isEmpty():
             break
-        probes = active.select("query", F.explode(_segments(F.col("query"))).alias("own"))
-        probes = probes.select("query", F.explode(F.transform(_flips(radius), lambda x: F.col("own").bitwiseXOR(x))).alias("key"))
-        hits = probes.join(index, "key").select(
-            "query", "code", "first", "n", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance")
-        )
+        hits = _look_up(active, index, radius)
         hits = hits if found is None else hits.union(found.join(active, "query", "left_semi"))
         ranked = hits.distinct().withColumn("at", F.row_number().over(best_first)).where(F.col("at") <= k)
         found = cut_lineage(ranked.drop("at"))
@@ -94,7 +106,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBORS) -> D
         ready = found.where(covered).groupBy("query").agg(F.sum("n").alias("n")).where(F.col("n") >= wanted).select("query")
         finished = found.join(ready, "query", "left_semi")
         done = finished if done is None else done.union(finished)
-        active = cut_lineage(active.join(ready, "query", "left_anti"))
+        # With ``k`` codes found, or all there are, none beyond the farthest of them is needed.
+        full = found.groupBy("query").agg(F.sum("n").alias("n"), F.max("distance").alias("farthest")).where(F.col("n") >= wanted)
+        active = active.join(ready, "query", "left_anti").join(full.select("query", "farthest"), "query", "left")
+        active = cut_lineage(active.select("query", F.least("limit", "farthest").alias("limit")))
     if done is None:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, neighbor_id long, distance int")
     rows = done.join(classes, "code").select("query", "distance", F.explode("ids").alias("neighbor_id"))

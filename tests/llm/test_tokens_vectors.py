@@ -168,3 +168,24 @@ def test_nearest_codes_match_a_full_scan(spark):
     for q, near in got.items():
         assert near == sorted((((rows[q] ^ c) & (2**64 - 1)).bit_count(), i) for i, c in rows.items())[:7]
     assert neighbors.nearest_codes(codes.limit(0), codes.limit(0)).count() == 0
+
+
+def test_a_search_meets_few_codes_once_it_has_enough(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    values = draw.integers(-(2**63), 2**63, 20_000).tolist()
+    codes = spark.createDataFrame(list(enumerate(values)), "id long, code long")
+    look_up, met = neighbors._look_up, []
+
+    def counted(active, index, radius):
+        hits = look_up(active, index, radius).cache()
+        met.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(neighbors, "_look_up", counted)
+    got = defaultdict(list)
+    for r in neighbors.nearest_codes(codes, codes.where("id % 1000 = 0"), k=5).orderBy("rank").collect():
+        got[r["query_id"]].append((r["distance"], r["neighbor_id"]))
+    for q in range(0, 20_000, 1000):
+        assert got[q] == sorted((((values[q] ^ c) & (2**64 - 1)).bit_count(), i) for i, c in enumerate(values))[:5]
+    # Without a limit the last radii alone would give several thousand codes for each query.
+    assert sum(met) < 20 * 300
