@@ -13,9 +13,8 @@ import heapq
 import math
 import os
 import re
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,37 +26,102 @@ from feedloom.llm.words import slices
 
 SAMPLES = 2
 SPACE = chr(0x2581)
-# Lattice edges a task remembers before it starts anew.
-_REMEMBERED = 4_000_000
+# Lattice edges a task remembers before it starts anew, at about 20 bytes each.
+_REMEMBERED = 2_000_000
+# Characters of new words added to a lattice at once; temporary arrays take about 200 times this.
+_ADDED = 200_000
+# Piece ids decoded at once.
+_DECODED = 1_000_000
+
+
+def _pieces(model: bytes) -> tuple:
+    """The model's processor and the bytes that each of its pieces stands for."""
+    from sentencepiece import SentencePieceProcessor
+
+    pieces = SentencePieceProcessor(model_proto=model)
+    out = [b""] * pieces.get_piece_size()
+    for i in range(len(out)):
+        if pieces.is_byte(i):
+            out[i] = bytes([int(pieces.id_to_piece(i)[3:5], 16)])
+        elif not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i)):
+            out[i] = pieces.id_to_piece(i).replace(SPACE, " ").encode()
+    return pieces, out
 
 
 class Vocabulary:
-    """Pieces of a model with a weight each, and the bytes they stand for."""
+    """Pieces of a model with a weight each, as a tree of their characters."""
 
     def __init__(self, model: bytes) -> None:
-        from sentencepiece import SentencePieceProcessor
-
-        pieces = SentencePieceProcessor(model_proto=model)
-        self.ids, self.bytes, self.byte_ids = {}, [b""] * pieces.get_piece_size(), {}
-        for i in range(pieces.get_piece_size()):
-            piece = pieces.id_to_piece(i)
-            if pieces.is_byte(i):
-                self.byte_ids[int(piece[3:5], 16)] = i
-                self.bytes[i] = bytes([int(piece[3:5], 16)])
-            elif not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i)):
-                self.ids[piece] = i
-                self.bytes[i] = piece.replace(SPACE, " ").encode()
+        pieces, data = _pieces(model)
+        self.byte_ids = {data[i][0]: i for i in range(len(data)) if pieces.is_byte(i)}
+        ids = {pieces.id_to_piece(i): i for i, x in enumerate(data) if x and not pieces.is_byte(i)}
         self.unknown = pieces.unk_id()
         # Merged pieces are listed by falling frequency, which is about inverse to the rank.
-        size = len(self.bytes)
-        self.weight = {p: -math.log(10 + min(size, max(0, -pieces.get_score(i)))) for p, i in self.ids.items()}
+        size = len(data)
         self.lowest = -math.log(10 + size)
-        # Every start of a piece, so that a search knows when no longer piece can follow.
-        self.starts = {p[:n]: (-1, 0.0) for p in self.ids for n in range(1, len(p))}
-        self.starts |= {p: (i, self.weight[p]) for p, i in self.ids.items()}
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
+        # Every start of a piece is a node; the empty one is node 0.
+        nodes = {p[:n]: 0 for p in ids for n in range(len(p) + 1)}
+        nodes = {p: n for n, p in enumerate(sorted(nodes))}
+        self.piece, self.weight = np.full(len(nodes), -1, np.int32), np.zeros(len(nodes))
+        for p, i in ids.items():
+            self.piece[nodes[p]] = i
+            self.weight[nodes[p]] = -math.log(10 + min(size, max(0, -pieces.get_score(i))))
+        steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), n) for p, n in nodes.items() if p)
+        self.steps, self.nodes = (np.array(x, np.int64) for x in zip(*steps, strict=True))
+        apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in ids)
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
 
+    def words(self, text: str) -> list[str]:
+        return self.units.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+    def edges(self, codes: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pieces found from each character on: its place, the place behind, the piece and its weight.
+
+        ``end`` is where each character's word ends.  They are ordered by place and length; a
+        character outside the vocabulary comes last at its place, as a negative number.
+        """
+        at, node, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        alone = np.ones(len(codes), bool)
+        while len(at):
+            key = node << 21 | codes[at + length]
+            step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            hit = self.steps[step] == key
+            at, node, length = at[hit], self.nodes[step[hit]], length + 1
+            whole = self.piece[node] >= 0
+            found.append((at[whole], at[whole] + length, self.piece[node[whole]], self.weight[node[whole]]))
+            if length == 1:
+                alone[at[whole]] = False
+            more = at + length < end[at]
+            at, node = at[more], node[more]
+        at = np.flatnonzero(alone)
+        size = 1 + (codes[at] > 0x7F) + (codes[at] > 0x7FF) + (codes[at] > 0xFFFF)
+        found.append((at, at + 1, (-1 - codes[at]).astype(np.int32), self.lowest * size))
+        start, behind, piece, weight = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(start, kind="stable")
+        return start[order], behind[order], piece[order], weight[order]
+
+
+def _log_sums(start: np.ndarray, behind: np.ndarray, weight: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed weight of all paths from each place to its word's end, and a last 0.
+
+    All words are worked on together, from their ends to their beginnings.
+    """
+    total = np.zeros(len(end) + 1)
+    left = end[start] - start
+    order = np.argsort(left, kind="stable")
+    start, behind, weight = start[order], behind[order], weight[order]
+    first = np.flatnonzero(np.diff(start, prepend=-1))
+    many = np.diff(first, append=len(start))
+    rows = np.cumsum(np.bincount(left[order][first]))  # places by what is left of their word
+    for low, high in zip(rows[:-1], rows[1:], strict=True):
+        if low == high:
+            continue
+        a, b = first[low], first[high - 1] + many[high - 1]
+        value, at = weight[a:b] + total[behind[a:b]], first[low:high] - a
+        top = value[at]
+        total[start[a:b][at]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, many[low:high])), at))
+    return total
+
 
 class Lattice:
     """Edges from each place in a word to where a piece may end, with their probabilities."""
@@ -68,47 +132,33 @@ class Lattice:
 
     def clear(self) -> None:
         self.first: dict[str, int] = {}  # state at a word's start
-        self.edge_at, self.piece, self.after, self.chance = array("q", [0]), array("q"), array("q"), array("d")
-        self.arrays = tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, float))
-
-    def _add(self, word: str) -> int:
-        """Add a word's states, one for each character; each edge's chance is that of all paths behind it."""
-        starts, size, exp = self.vocabulary.starts, len(word), math.exp
-        total, edges = [0.0] * (size + 1), [()] * size
-        for i in range(size - 1, -1, -1):
-            found, j = [], i + 1
-            while j <= size and (hit := starts.get(word[i:j])):
-                if hit[0] >= 0:
-                    found.append((hit[0], j, hit[1] + total[j]))
-                j += 1
-            if word[i] not in self.vocabulary.ids:  # only its bytes are left
-                found.append((-1 - ord(word[i]), i + 1, self.vocabulary.lowest * len(word[i].encode()) + total[i + 1]))
-            top = found[0][2]
-            total[i] = top + math.log(sum([exp(x[2] - top) for x in found])) if len(found) > 1 else top
-            edges[i] = found
-        first = len(self.edge_at) - 1
-        at = len(self.piece)
-        self.piece.extend([x[0] for found in edges for x in found])
-        self.after.extend([first + x[1] if x[1] < size else -1 for found in edges for x in found])
-        self.chance.extend([x[2] - behind for found, behind in zip(edges, total, strict=False) for x in found])
-        self.edge_at.extend(accumulate([at + len(edges[0]), *map(len, edges[1:])]))
-        self.first[word] = first
-        return first
-
-    def freeze(self) -> None:
-        """Add new states and edges to the arrays that sampling reads."""
-        lists = self.edge_at, self.piece, self.after, self.chance
-        self.arrays = tuple(
-            np.concatenate([old, np.frombuffer(new[len(old) :], old.dtype)]) for old, new in zip(self.arrays, lists, strict=True)
-        )
-
-    def starts(self, text: str) -> np.ndarray:
-        """State at the start of each word of a text."""
-        words = self.vocabulary.units.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        out = [self.first.get(w, -1) for w in words]
-        if -1 in out:
-            out = [self.first[w] if w in self.first else self._add(w) for w in words]
-        return np.array(out, np.int64)
+        # Where each state's edges begin, then each edge's piece, next state and chance.
+        self.arrays = np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0)
+
+    def _new(self, words: list[str], state: int, edge: int) -> tuple[np.ndarray, ...]:
+        """States of new words, one for each character; an edge's chance is that of all paths behind it."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        size = np.array([len(w) for w in words])
+        ends = np.cumsum(size)
+        self.first.update(zip(words, (ends - size + state).tolist(), strict=True))
+        end = np.repeat(ends, size)
+        start, behind, piece, weight = self.vocabulary.edges(codes, end)
+        last = behind == end[start]
+        behind[last] = len(codes)
+        total = _log_sums(start, behind, weight, end)
+        chance = weight + total[behind] - total[start]
+        return edge + np.cumsum(np.bincount(start)), piece, np.where(last, -1, behind + state), chance
+
+    def add(self, words: list[str]) -> None:
+        """Add words that aren't in the lattice yet."""
+        parts, at = [self.arrays], 0
+        state, edge = len(self.arrays[0]) - 1, len(self.arrays[1])
+        ends = np.cumsum([len(w) for w in words])
+        while at < len(words):
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _ADDED, "right")))
+            parts.append(self._new(words[at:to], state, edge))
+            state, edge, at = state + len(parts[-1][0]), edge + len(parts[-1][1]), to
+        self.arrays = tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
 class Sampler:
@@ -118,11 +168,14 @@ class Sampler:
         self.lattice = Lattice(Vocabulary(model))
 
     def prepare(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.lattice.piece) > _REMEMBERED:
+        """State at the start of each word of each text; they hold until the next call."""
+        if len(self.lattice.arrays[1]) > _REMEMBERED:
             self.lattice.clear()
-        found = [self.lattice.starts(t) for t in texts]
-        self.lattice.freeze()
-        return found
+        words, first = [self.lattice.vocabulary.words(t) for t in texts], self.lattice.first
+        new = set(chain.from_iterable(words)).difference(first)
+        if new:
+            self.lattice.add(list(new))
+        return [np.fromiter(map(first.__getitem__, w), np.int64, len(w)) for w in words]
 
     def _walk(self, draw: np.random.Generator, states: np.ndarray) -> tuple[np.ndarray, ...]:
         """Best path on from each state to its word's end, and what was drawn on the way.
@@ -167,10 +220,10 @@ class Sampler:
             other = np.flatnonzero(seen != chosen[place])
             with np.errstate(divide="ignore"):
                 gap = value - sums[place[other]] - drawn[other] + np.log1p(-np.exp(drawn[other] - top[other]))
+            if len(other) > k:  # the smaller the gap, the larger the value below
+                best = np.argpartition(gap, k)[: k + 1]
+                other, gap = other[best], gap[best]
             below = value - np.maximum(0, gap) - np.log1p(np.exp(-np.abs(gap)))
-            if len(other) > k:
-                best = np.argpartition(-below, k)[: k + 1]
-                other, below = other[best], below[best]
             for i, b in zip(other, below, strict=True):
                 ties, p, edge = ties + 1, place[i], seen[i]
                 rest = ahead[words[p] + 1 :]
@@ -237,14 +290,24 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = SAMPLES, see
     )
 
 
+def _short(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds about ``_DECODED`` ids, or one longer list."""
+    ends, at = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)), 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _DECODED, "right")))
+        # A copy, as a part of a batch would still hold all of its ids.
+        yield batch.take(pa.array(range(at, to), pa.int64()))
+        at = to
+
+
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``text``, which the piece ids in ``ids`` stand for; null ids give a null text."""
     with open(model_file, "rb") as f:
         model = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(Vocabulary(model).bytes, pa.binary())
-        for batch in batches:
+        pieces = pa.array(_pieces(model)[1], pa.binary())
+        for batch in chain.from_iterable(map(_short, batches)):
             ids = batch.column("ids")
             parts = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
             texts = pc.if_else(ids.is_valid(), pc.binary_join(parts, b""), None).to_pylist()

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -92,6 +93,28 @@ def test_the_query_decodes_every_sample_to_its_text(spark, tmp_path):
     assert {r["doc_id"] for r in rows} == set(want) and all(r["text_hash"] == want[r["doc_id"]] for r in rows)
 
 
+def test_words_added_together_get_the_chances_of_all_their_paths():
+    with open(PIECES, "rb") as f:
+        lattice = segmentation.Sampler(f.read()).lattice
+    draw = np.random.default_rng(3)
+    words = {"".join(draw.choice(list("\u2581aehinorst\u00e9\u4e2d\U0001f600"), draw.integers(1, 12))) for _ in range(3000)}
+    lattice.add(sorted(words)[::2])
+    lattice.add(sorted(words)[1::2])
+    edge_at, piece, after, chance = lattice.arrays
+    assert np.allclose(np.add.reduceat(np.exp(chance), edge_at[:-1]), 1) and edge_at[-1] == len(piece)
+    # New words keep little: what a state and its edges take doesn't grow with Python objects.
+    assert sum(x.nbytes for x in lattice.arrays) <= 20 * len(piece) + 8 * len(edge_at)
+    assert (after < len(edge_at) - 1).all() and len(edge_at) - 1 == sum(map(len, words))
+
+
+def test_long_batches_are_decoded_in_short_parts(monkeypatch):
+    monkeypatch.setattr(segmentation, "_DECODED", 10)
+    ids = [[1] * 4, None, [2] * 6, [], [3] * 25, [4], [5] * 10]
+    parts = list(segmentation._short(pa.RecordBatch.from_pydict({"ids": pa.array(ids, pa.list_(pa.int32()))})))
+    assert sum((p.column("ids").to_pylist() for p in parts), []) == ids
+    assert all(len(p.column("ids").values) <= 10 or p.num_rows == 1 for p in parts) and len(parts) == 4
+
+
 def test_first_two_samples_follow_the_law_of_draws_without_replacement():
     with open(PIECES, "rb") as f:
         sampler = segmentation.Sampler(f.read())
