@@ -14,7 +14,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,18 @@ from feedloom.llm.words import slices
 
 SAMPLES = 2
 SPACE = chr(0x2581)
+_SLOT_BITS = 19
 # Lattice edges a task remembers before it starts anew, at about 20 bytes each.
 _REMEMBERED = 2_000_000
 # Characters of new words added to a lattice at once; temporary arrays take about 200 times this.
 _ADDED = 200_000
+# Words of several texts that are drawn together; temporary arrays take about 1 KB for each.
+_DRAWN = 20_000
+# How far a path's log-probability falls before its alternatives are looked at only if they may matter.
+_NEAR = 30
+# Values drawn beside one another mostly differ by more than exp(-_CLOSE), and always by more than
+# exp(-_TIE), as they are doubles of ordinary size.
+_CLOSE, _TIE = 14, 100
 # Piece ids decoded at once.
 _DECODED = 1_000_000
 
@@ -53,9 +61,11 @@ class Vocabulary:
 
     def __init__(self, model: bytes) -> None:
         pieces, data = _pieces(model)
-        self.byte_ids = {data[i][0]: i for i in range(len(data)) if pieces.is_byte(i)}
         ids = {pieces.id_to_piece(i): i for i, x in enumerate(data) if x and not pieces.is_byte(i)}
-        self.unknown = pieces.unk_id()
+        self.bytes = np.full(256, pieces.unk_id(), np.int32)  # piece of each byte
+        for i in range(len(data)):
+            if pieces.is_byte(i):
+                self.bytes[data[i][0]] = i
         # Merged pieces are listed by falling frequency, which is about inverse to the rank.
         size = len(data)
         self.lowest = -math.log(10 + size)
@@ -68,59 +78,62 @@ class Vocabulary:
             self.weight[nodes[p]] = -math.log(10 + min(size, max(0, -pieces.get_score(i))))
         steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), n) for p, n in nodes.items() if p)
         self.steps, self.nodes = (np.array(x, np.int64) for x in zip(*steps, strict=True))
+        # Most steps are found by a hash; only one that shares its slot is searched for.
+        slot, shared = np.unique(self._slot(self.steps), return_inverse=True)
+        self.slots = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self.slots[slot[shared]] = np.arange(len(self.steps))
+        self.shared = np.zeros(1 << _SLOT_BITS, bool)
+        self.shared[slot[np.bincount(shared) > 1]] = True
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in ids)
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
 
     def words(self, text: str) -> list[str]:
         return self.units.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-    def edges(self, codes: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Pieces found from each character on: its place, the place behind, the piece and its weight.
-
-        ``end`` is where each character's word ends.  They are ordered by place and length; a
-        character outside the vocabulary comes last at its place, as a negative number.
+    @staticmethod
+    def _slot(key: np.ndarray) -> np.ndarray:
+        return (key * 0x1E3779B97F4A7C15) >> (63 - _SLOT_BITS) & (1 << _SLOT_BITS) - 1
+
+    def _step(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``key``, a node and a character each, lead on, and to which nodes."""
+        slot = self._slot(key)
+        step = self.slots[slot]
+        hit = self.steps[step] == key
+        missed = np.flatnonzero(self.shared[slot] & ~hit)
+        step[missed] = np.minimum(np.searchsorted(self.steps, key[missed]), len(self.steps) - 1)
+        hit[missed] = self.steps[step[missed]] == key[missed]
+        return hit, self.nodes[step[hit]]
+
+    def edges(self, codes: np.ndarray, at: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pieces found from each place ``at`` on, with ``left`` characters to its word's end.
+
+        Returns how many each place has, then the length, piece and weight of each, by place and length.
+        A character outside the vocabulary comes last at its place, as a negative number.
         """
-        at, node, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
-        alone = np.ones(len(codes), bool)
-        while len(at):
-            key = node << 21 | codes[at + length]
-            step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
-            hit = self.steps[step] == key
-            at, node, length = at[hit], self.nodes[step[hit]], length + 1
+        row, node, length, found = np.arange(len(at)), np.zeros(len(at), np.int64), 0, []
+        many, alone = np.zeros(len(at), np.int64), np.ones(len(at), bool)
+        while len(row):
+            hit, node = self._step(node << 21 | codes[at[row] + length])
+            row, length = row[hit], length + 1
             whole = self.piece[node] >= 0
-            found.append((at[whole], at[whole] + length, self.piece[node[whole]], self.weight[node[whole]]))
+            rows = row[whole]
+            found.append((rows, many[rows], length, self.piece[node[whole]], self.weight[node[whole]]))
+            many[rows] += 1
             if length == 1:
-                alone[at[whole]] = False
-            more = at + length < end[at]
-            at, node = at[more], node[more]
-        at = np.flatnonzero(alone)
-        size = 1 + (codes[at] > 0x7F) + (codes[at] > 0x7FF) + (codes[at] > 0xFFFF)
-        found.append((at, at + 1, (-1 - codes[at]).astype(np.int32), self.lowest * size))
-        start, behind, piece, weight = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(start, kind="stable")
-        return start[order], behind[order], piece[order], weight[order]
-
-
-def _log_sums(start: np.ndarray, behind: np.ndarray, weight: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Logarithm of the summed weight of all paths from each place to its word's end, and a last 0.
-
-    All words are worked on together, from their ends to their beginnings.
-    """
-    total = np.zeros(len(end) + 1)
-    left = end[start] - start
-    order = np.argsort(left, kind="stable")
-    start, behind, weight = start[order], behind[order], weight[order]
-    first = np.flatnonzero(np.diff(start, prepend=-1))
-    many = np.diff(first, append=len(start))
-    rows = np.cumsum(np.bincount(left[order][first]))  # places by what is left of their word
-    for low, high in zip(rows[:-1], rows[1:], strict=True):
-        if low == high:
-            continue
-        a, b = first[low], first[high - 1] + many[high - 1]
-        value, at = weight[a:b] + total[behind[a:b]], first[low:high] - a
-        top = value[at]
-        total[start[a:b][at]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, many[low:high])), at))
-    return total
+                alone[rows] = False
+            more = left[row] > length
+            row, node = row[more], node[more]
+        rows = np.flatnonzero(alone)
+        code = codes[at[rows]]
+        size = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
+        found.append((rows, many[rows], 1, -1 - code, self.lowest * size))
+        many[rows] += 1
+        ends = np.cumsum(many)
+        lengths, pieces, weights = np.empty(ends[-1], np.int64), np.empty(ends[-1], np.int32), np.empty(ends[-1])
+        for rows, turn, length, piece, weight in found:
+            edge = ends[rows] - many[rows] + turn
+            lengths[edge], pieces[edge], weights[edge] = length, piece, weight
+        return many, lengths, pieces, weights
 
 
 class Lattice:
@@ -136,18 +149,34 @@ class Lattice:
         self.arrays = np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0)
 
     def _new(self, words: list[str], state: int, edge: int) -> tuple[np.ndarray, ...]:
-        """States of new words, one for each character; an edge's chance is that of all paths behind it."""
+        """States of new words, one for each character; an edge's chance is that of all paths behind it.
+
+        States are ordered by what is left of their words, so that all words are worked on together,
+        from their ends to their beginnings.
+        """
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
         size = np.array([len(w) for w in words])
         ends = np.cumsum(size)
-        self.first.update(zip(words, (ends - size + state).tolist(), strict=True))
-        end = np.repeat(ends, size)
-        start, behind, piece, weight = self.vocabulary.edges(codes, end)
-        last = behind == end[start]
-        behind[last] = len(codes)
-        total = _log_sums(start, behind, weight, end)
-        chance = weight + total[behind] - total[start]
-        return edge + np.cumsum(np.bincount(start)), piece, np.where(last, -1, behind + state), chance
+        left = np.repeat(ends, size) - np.arange(len(codes))
+        at = np.argsort(left.astype(np.min_scalar_type(size.max())), kind="stable")
+        row = np.empty(len(at), np.int64)
+        row[at] = np.arange(len(at))
+        self.first.update(zip(words, (row[ends - size] + state).tolist(), strict=True))
+        left = left[at]
+        many, length, piece, weight = self.vocabulary.edges(codes, at, left)
+        last = length == np.repeat(left, many)
+        behind = row[np.where(last, 0, np.repeat(at, many) + length)]
+        behind[last] = len(at)
+        # Logarithm of the summed weight of all paths from each state to its word's end, and a last 0.
+        total, chance = np.zeros(len(at) + 1), weight
+        edges, rows = np.concatenate([[0], np.cumsum(many)]), np.concatenate([[0], np.cumsum(np.bincount(left)[1:])])
+        for low, high in pairwise(rows.tolist()):
+            a, b = edges[low], edges[high]
+            value, first, each = weight[a:b] + total[behind[a:b]], edges[low:high] - a, many[low:high]
+            top = value[first]
+            total[low:high] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, each)), first))
+            chance[a:b] = value - np.repeat(total[low:high], each)
+        return edge + edges[1:], piece, np.where(last, -1, behind + state), chance
 
     def add(self, words: list[str]) -> None:
         """Add words that aren't in the lattice yet."""
@@ -177,72 +206,119 @@ class Sampler:
             self.lattice.add(list(new))
         return [np.fromiter(map(first.__getitem__, w), np.int64, len(w)) for w in words]
 
-    def _walk(self, draw: np.random.Generator, states: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Best path on from each state to its word's end, and what was drawn on the way.
+    def _walk(self, draws: list[np.random.Generator], ahead: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Best path on from each state ahead in each text to its word's end, and what was drawn on the way.
 
-        Returns the chosen edges in order with their words, then every edge seen: its place in
-        that order, its drawn value and the largest one beside it.
+        All words of all texts take each step together.  Returns where each word's path begins,
+        then for each place on the paths its state, the chosen edge, the largest drawn value and
+        where the drawn values of its edges begin; last, all drawn values and the least distance of
+        two of them, as a negative logarithm.
         """
         edge_at, _, after, chance = self.lattice.arrays
-        word, state, steps = np.arange(len(states)), states, []
+        state, steps, seen = np.concatenate(ahead), [], 0
+        word, texts = np.arange(len(state)), np.cumsum([0] + [len(a) for a in ahead])
+        length, tie = np.zeros(len(state), np.int64), _CLOSE
         while len(state):
             low, many = edge_at[state], edge_at[state + 1] - edge_at[state]
-            start = np.cumsum(many) - many
-            node = np.repeat(np.arange(len(state)), many)
-            edge = np.arange(len(node)) + (low - start)[node]
-            value = chance[edge] - np.log(draw.standard_exponential(len(edge)))
-            top = np.maximum.reduceat(value, start)
-            best = np.flatnonzero(value == top[node])
-            steps.append((word, edge[best], node, edge, value, top[node]))
-            state = after[edge[best]]
+            ends = np.concatenate([[0], np.cumsum(many)])
+            edge = np.arange(ends[-1]) + np.repeat(low - ends[:-1], many)
+            sizes = np.diff(ends[np.searchsorted(word, texts)]).tolist()
+            drawn = np.concatenate([d.standard_exponential(n) for d, n in zip(draws, sizes, strict=True) if n])
+            drawn = chance[edge] - np.log(drawn, out=drawn)
+            top = np.maximum.reduceat(drawn, ends[:-1])
+            best = drawn >= np.repeat(top - math.exp(-_CLOSE), many)
+            if np.count_nonzero(best) > len(state):
+                best, tie = drawn == np.repeat(top, many), _TIE
+            chosen = edge[best]
+            steps.append((word, state, chosen, top, ends[:-1] + seen, drawn))
+            length[word] += 1
+            seen += len(drawn)
+            state = after[chosen]
             word, state = word[state >= 0], state[state >= 0]
-        words = np.concatenate([s[0] for s in steps])
-        order = np.argsort(words, kind="stable")  # steps already follow one another
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        base = np.cumsum([0] + [len(s[0]) for s in steps])
-        at = place[np.concatenate([s[2] + b for s, b in zip(steps, base, strict=False)])]
-        chosen = np.concatenate([s[1] for s in steps])[order]
-        return chosen, words[order], at, *(np.concatenate([s[i] for s in steps]) for i in (3, 4, 5))
+        first = np.concatenate([[0], np.cumsum(length)])
+        places = [np.empty(first[-1], x.dtype) for x in steps[0][1:5]]
+        for n, (word, *values, _) in enumerate(steps):
+            at = first[word] + n
+            for all_places, x in zip(places, values, strict=True):
+                all_places[at] = x
+        return first, *places, np.concatenate([step[-1] for step in steps]), tie
+
+    def _others(
+        self, value: float, sums: np.ndarray, k: int, places: list[np.ndarray], drawn: np.ndarray, tie: float
+    ) -> tuple[np.ndarray, ...]:
+        """Place, edge and largest value below for the best edges that a path didn't take, at least ``k`` + 1 if there are.
+
+        The path's sums fall from place to place, and the values below with them, so most of a long
+        path needn't be looked at: an edge loses its place's distance from ``value``, less at most ``tie``.
+        """
+        edge_at = self.lattice.arrays[0]
+        near = int(np.searchsorted(-sums[:-1], _NEAR, "right"))
+        while True:
+            state, chosen, top, at = (x[:near] for x in places)
+            many = edge_at[state + 1] - edge_at[state]
+            place = np.repeat(np.arange(len(state)), many)
+            turn = np.arange(len(place)) - np.repeat(np.cumsum(many) - many, many)
+            edge = edge_at[state][place] + turn
+            other = np.flatnonzero(edge != chosen[place])
+            place, edge, own = place[other], edge[other], drawn[(at[place] + turn)[other]]
+            with np.errstate(divide="ignore"):
+                gap = value - sums[place] - own + np.log1p(-np.exp(own - top[place]))
+            if len(gap) > k:  # the smaller the gap, the larger the value below
+                best = np.argpartition(gap, k)[: k + 1]
+                place, edge, gap = place[best], edge[best], gap[best]
+            far = sums[near:-1] + places[2][near:]
+            if not len(far) or (len(gap) > k and value - far.max() - tie > gap.max()):
+                return place, edge, value - np.maximum(0, gap) - np.log1p(np.exp(-np.abs(gap)))
+            near = len(sums) - 1
+
+    def sample_all(self, draws: list[np.random.Generator], texts: list[np.ndarray], k: int) -> list[list[tuple]]:
+        """What ``sample`` returns for each of ``texts``, given by its states; each has its own draws."""
+        _, _, after, chance = self.lattice.arrays
+        heaps = [[(-d.gumbel(), 0, np.zeros(0, np.int64), 0.0, states)] for d, states in zip(draws, texts, strict=True)]
+        found, ties = [[] for _ in texts], count(1)
+        while True:
+            nodes = []
+            for heap, done, draw in zip(heaps, found, draws, strict=True):
+                while heap and len(done) < k:
+                    node = heapq.heappop(heap)
+                    if len(node[-1]):
+                        nodes.append((heap, done, draw, node))
+                        break
+                    done.append(node[2:4])
+            if not nodes:
+                break
+            first, *places, drawn, tie = self._walk([draw for _, _, draw, _ in nodes], [node[-1] for *_, node in nodes])
+            word = 0
+            for heap, done, _, (value, _, edges, behind, ahead) in nodes:
+                starts = first[word : word + len(ahead) + 1]
+                own = [x[starts[0] : starts[-1]] for x in places]
+                chosen, word = own[1], word + len(ahead)
+                sums = behind + np.concatenate([[0.0], np.cumsum(chance[chosen])])
+                for p, edge, below in zip(*self._others(-value, sums, k, own, drawn, tie), strict=True):
+                    rest = ahead[np.searchsorted(starts, starts[0] + p, "right") :]
+                    if after[edge] >= 0:
+                        rest = np.concatenate([after[edge : edge + 1], rest])
+                    heapq.heappush(heap, (-below, next(ties), np.concatenate([edges, chosen[:p], [edge]]), sums[p] + chance[edge], rest))
+                done.append((np.concatenate([edges, chosen]), sums[-1]))
+        bars = [-heap[0][0] if heap else -math.inf for heap in heaps]  # the next sample's value
+        return [[(edges, total, _log_inclusion(total - bar)) for edges, total in done] for done, bar in zip(found, bars, strict=True)]
 
     def sample(self, draw: np.random.Generator, states: np.ndarray, k: int) -> list[tuple[np.ndarray, float, float]]:
         """Edges, log-probability and log-probability of inclusion of ``k`` distinct segmentations."""
-        _, _, after, chance = self.lattice.arrays
-        heap, found, ties = [(-draw.gumbel(), 0, np.zeros(0, np.int64), 0.0, states)], [], 0
-        while heap and len(found) < k:
-            value, _, edges, behind, ahead = heapq.heappop(heap)
-            if not len(ahead):
-                found.append((edges, behind))
-                continue
-            value = -value
-            chosen, words, place, seen, drawn, top = self._walk(draw, ahead)
-            sums = behind + np.concatenate([[0.0], np.cumsum(chance[chosen])])
-            other = np.flatnonzero(seen != chosen[place])
-            with np.errstate(divide="ignore"):
-                gap = value - sums[place[other]] - drawn[other] + np.log1p(-np.exp(drawn[other] - top[other]))
-            if len(other) > k:  # the smaller the gap, the larger the value below
-                best = np.argpartition(gap, k)[: k + 1]
-                other, gap = other[best], gap[best]
-            below = value - np.maximum(0, gap) - np.log1p(np.exp(-np.abs(gap)))
-            for i, b in zip(other, below, strict=True):
-                ties, p, edge = ties + 1, place[i], seen[i]
-                rest = ahead[words[p] + 1 :]
-                if after[edge] >= 0:
-                    rest = np.concatenate([after[edge : edge + 1], rest])
-                heapq.heappush(heap, (-b, ties, np.concatenate([edges, chosen[:p], [edge]]), sums[p] + chance[edge], rest))
-            found.append((np.concatenate([edges, chosen]), sums[-1]))
-        bar = -heap[0][0] if heap else -math.inf  # the next sample's value
-        return [(edges, total, _log_inclusion(total - bar)) for edges, total in found]
-
-    def ids(self, edges: np.ndarray) -> np.ndarray:
-        """Piece ids of chosen edges, with bytes for characters outside the vocabulary."""
-        pieces = self.lattice.arrays[1][edges]
-        if (pieces >= 0).all():
-            return pieces
-        v, out = self.lattice.vocabulary, []
-        for p in pieces.tolist():
-            out += [p] if p >= 0 else [v.byte_ids.get(b, v.unknown) for b in chr(-1 - p).encode()]
-        return np.array(out, np.int64)
+        return self.sample_all([draw], [states], k)[0]
+
+    def ids(self, paths: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of paths of edges, with bytes for characters outside the vocabulary, and each path's bounds."""
+        pieces = self.lattice.arrays[1][np.concatenate(paths)]
+        unknown = pieces < 0
+        codes = -1 - pieces[unknown]
+        size = np.ones(len(pieces), np.int64)
+        size[unknown] += (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF)
+        bounds = np.concatenate([[0], np.cumsum(size)])[np.cumsum([0] + [len(p) for p in paths])]
+        pieces = np.repeat(pieces, size)
+        data = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+        pieces[pieces < 0] = self.lattice.vocabulary.bytes[np.frombuffer(data, np.uint8)]
+        return pieces, bounds
 
 
 def _log_inclusion(x: float) -> float:
@@ -257,14 +333,19 @@ def _encode(model: bytes, k: int, seed: int):
         sampler = Sampler(model)
         for batch in slices(batches):
             keys = batch.column("doc_id").to_pylist()
-            rows, pieces = [], []
-            for key, states in zip(keys, sampler.prepare([t or "" for t in batch.column("text").to_pylist()]), strict=True):
-                draw = np.random.default_rng([seed, key & (2**64 - 1)])
-                for rank, (edges, total, inclusion) in enumerate(sampler.sample(draw, states, k), 1):
-                    rows.append((key, rank, total, inclusion))
-                    pieces.append(sampler.ids(edges))
-            cut = np.concatenate([[0], np.cumsum([len(x) for x in pieces])]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(cut), pa.array(np.concatenate(pieces).astype(np.int32)))
+            texts = sampler.prepare([t or "" for t in batch.column("text").to_pylist()])
+            words, at = np.cumsum([len(t) for t in texts]), 0
+            rows, paths = [], []
+            while at < len(keys):
+                to = max(at + 1, int(np.searchsorted(words, (words[at - 1] if at else 0) + _DRAWN, "right")))
+                draws = [np.random.default_rng([seed, key & (2**64 - 1)]) for key in keys[at:to]]
+                for key, samples in zip(keys[at:to], sampler.sample_all(draws, texts[at:to], k), strict=True):
+                    for rank, (edges, total, inclusion) in enumerate(samples, 1):
+                        rows.append((key, rank, total, inclusion))
+                        paths.append(edges)
+                at = to
+            pieces, bounds = sampler.ids(paths)
+            ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(pieces))
             key, rank, total, inclusion = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key, pa.int64()), pa.array(rank, pa.int32()), pa.array(total), pa.array(inclusion), ids],

@@ -131,6 +131,26 @@ def test_first_two_samples_follow_the_law_of_draws_without_replacement():
     assert abs(both[a, b] / rounds - chance[a] * chance[b] / (1 - chance[a])) < 0.03
 
 
+def _same(a, b):
+    return len(a) == len(b) and all(x[0].tolist() == y[0].tolist() and x[1:] == y[1:] for x, y in zip(a, b, strict=True))
+
+
+def test_texts_drawn_together_get_the_samples_that_each_gets_alone(monkeypatch):
+    with open(PIECES, "rb") as f:
+        sampler = segmentation.Sampler(f.read())
+    draw = np.random.default_rng(5)
+    # Made-up texts, some of them long, empty or outside the vocabulary.
+    made = ["", "a", "\U0001f600 \u4e2d\n", *("".join(draw.choice(list("  aehinorst\u00e9"), n)) for n in (5, 40, 3000))]
+    texts = sampler.prepare(made)
+    together = sampler.sample_all([np.random.default_rng([1, i]) for i in range(len(texts))], texts, 4)
+    alone = [sampler.sample(np.random.default_rng([1, i]), t, 4) for i, t in enumerate(texts)]
+    assert all(map(_same, together, alone)) and len(together[0]) == 1 and len(together[-1]) == 4
+    for near in (0, 1e9):  # how much of a path is looked at first makes no difference
+        monkeypatch.setattr(segmentation, "_NEAR", near)
+        again = sampler.sample_all([np.random.default_rng([1, i]) for i in range(len(texts))], texts, 4)
+        assert all(map(_same, together, again))
+
+
 def _vectors(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(20, 32))
