@@ -13,8 +13,10 @@ import heapq
 import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count, pairwise
+from functools import lru_cache
+from itertools import chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,7 @@ _CLOSE, _TIE = 14, 100
 _DECODED = 1_000_000
 
 
+@lru_cache(maxsize=1)
 def _pieces(model: bytes) -> tuple:
     """The model's processor and the bytes that each of its pieces stands for."""
     from sentencepiece import SentencePieceProcessor
@@ -85,9 +88,12 @@ class Vocabulary:
         self.shared = np.zeros(1 << _SLOT_BITS, bool)
         self.shared[slot[np.bincount(shared) > 1]] = True
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in ids)
+        self.apart = apart
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
 
     def words(self, text: str) -> list[str]:
+        if self.apart and text and text[0] != " " and "  " not in text and SPACE not in text:
+            return (SPACE + text.replace(" ", f" {SPACE}")).split(" ")  # the same units, found faster
         return self.units.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
     @staticmethod
@@ -136,6 +142,12 @@ class Vocabulary:
         return many, lengths, pieces, weights
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(model: bytes) -> Vocabulary:
+    """The model's vocabulary, kept for a worker's next task."""
+    return Vocabulary(model)
+
+
 class Lattice:
     """Edges from each place in a word to where a piece may end, with their probabilities."""
 
@@ -144,7 +156,8 @@ class Lattice:
         self.clear()
 
     def clear(self) -> None:
-        self.first: dict[str, int] = {}  # state at a word's start
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)  # words in the order they came
+        self.first = np.zeros(0, np.int64)  # state at each word's start
         # Where each state's edges begin, then each edge's piece, next state and chance.
         self.arrays = np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0)
 
@@ -161,7 +174,7 @@ class Lattice:
         at = np.argsort(left.astype(np.min_scalar_type(size.max())), kind="stable")
         row = np.empty(len(at), np.int64)
         row[at] = np.arange(len(at))
-        self.first.update(zip(words, (row[ends - size] + state).tolist(), strict=True))
+        self.first = np.concatenate([self.first, row[ends - size] + state])
         left = left[at]
         many, length, piece, weight = self.vocabulary.edges(codes, at, left)
         last = length == np.repeat(left, many)
@@ -194,17 +207,18 @@ class Sampler:
     """Draws segmentations of one text after another over a shared lattice."""
 
     def __init__(self, model: bytes) -> None:
-        self.lattice = Lattice(Vocabulary(model))
+        self.lattice = Lattice(_vocabulary(model))
 
     def prepare(self, texts: list[str]) -> list[np.ndarray]:
         """State at the start of each word of each text; they hold until the next call."""
         if len(self.lattice.arrays[1]) > _REMEMBERED:
             self.lattice.clear()
-        words, first = [self.lattice.vocabulary.words(t) for t in texts], self.lattice.first
-        new = set(chain.from_iterable(words)).difference(first)
-        if new:
-            self.lattice.add(list(new))
-        return [np.fromiter(map(first.__getitem__, w), np.int64, len(w)) for w in words]
+        words, numbers = [self.lattice.vocabulary.words(t) for t in texts], self.lattice.numbers
+        known = len(numbers)
+        found = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        if len(numbers) > known:
+            self.lattice.add(list(islice(numbers, known, None)))
+        return np.split(self.lattice.first[found], np.cumsum([len(w) for w in words])[:-1])
 
     def _walk(self, draws: list[np.random.Generator], ahead: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Best path on from each state ahead in each text to its word's end, and what was drawn on the way.
@@ -234,7 +248,8 @@ class Sampler:
             length[word] += 1
             seen += len(drawn)
             state = after[chosen]
-            word, state = word[state >= 0], state[state >= 0]
+            more = np.flatnonzero(state >= 0)
+            word, state = word[more], state[more]
         first = np.concatenate([[0], np.cumsum(length)])
         places = [np.empty(first[-1], x.dtype) for x in steps[0][1:5]]
         for n, (word, *values, _) in enumerate(steps):
@@ -244,37 +259,45 @@ class Sampler:
         return first, *places, np.concatenate([step[-1] for step in steps]), tie
 
     def _others(
-        self, value: float, sums: np.ndarray, k: int, places: list[np.ndarray], drawn: np.ndarray, tie: float
-    ) -> tuple[np.ndarray, ...]:
-        """Place, edge and largest value below for the best edges that a path didn't take, at least ``k`` + 1 if there are.
+        self, values: list[float], sums: list[np.ndarray], k: int, cuts: np.ndarray, places: list[np.ndarray], drawn: np.ndarray, tie: float
+    ) -> Iterator[list[tuple[int, int, float]]]:
+        """Place, edge and largest value below for the best edges that each text's path didn't take.
 
-        The path's sums fall from place to place, and the values below with them, so most of a long
-        path needn't be looked at: an edge loses its place's distance from ``value``, less at most ``tie``.
+        There are at least ``k`` + 1 of them if the path has as many.  Its sums fall from place to
+        place, and the values below with them, so most of a long path needn't be looked at: an
+        edge loses its place's distance from the text's value, less at most ``tie``.
         """
-        edge_at = self.lattice.arrays[0]
-        near = int(np.searchsorted(-sums[:-1], _NEAR, "right"))
+        edge_at, (state, chosen, top, at) = self.lattice.arrays[0], places
+        behind = np.concatenate([x[:-1] for x in sums])
+        fall, near = np.repeat(values, np.diff(cuts)) - behind, behind >= -_NEAR
         while True:
-            state, chosen, top, at = (x[:near] for x in places)
-            many = edge_at[state + 1] - edge_at[state]
-            place = np.repeat(np.arange(len(state)), many)
-            turn = np.arange(len(place)) - np.repeat(np.cumsum(many) - many, many)
-            edge = edge_at[state][place] + turn
+            rows = np.flatnonzero(near)
+            low = edge_at[state[rows]]
+            many = edge_at[state[rows] + 1] - low
+            ends = np.cumsum(many)
+            turn = np.arange(many.sum()) - np.repeat(ends - many, many)
+            place, edge, own = np.repeat(rows, many), np.repeat(low, many) + turn, drawn[np.repeat(at[rows], many) + turn]
             other = np.flatnonzero(edge != chosen[place])
-            place, edge, own = place[other], edge[other], drawn[(at[place] + turn)[other]]
+            place, edge, own = place[other], edge[other], own[other]
             with np.errstate(divide="ignore"):
-                gap = value - sums[place] - own + np.log1p(-np.exp(own - top[place]))
-            if len(gap) > k:  # the smaller the gap, the larger the value below
-                best = np.argpartition(gap, k)[: k + 1]
-                place, edge, gap = place[best], edge[best], gap[best]
-            far = sums[near:-1] + places[2][near:]
-            if not len(far) or (len(gap) > k and value - far.max() - tie > gap.max()):
-                return place, edge, value - np.maximum(0, gap) - np.log1p(np.exp(-np.abs(gap)))
-            near = len(sums) - 1
+                gap = fall[place] - own + np.log1p(-np.exp(own - top[place]))
+            best, bars = [], []
+            for a, b in pairwise(np.searchsorted(place, cuts).tolist()):
+                # The smaller the gap, the larger the value below.
+                best.append(np.argpartition(gap[a:b], k)[: k + 1] + a if b - a > k else np.arange(a, b))
+                bars.append(gap[best[-1]].max() if b - a > k else math.inf)
+            far = np.minimum.reduceat(np.where(near, math.inf, fall - top), cuts[:-1])
+            if ((far == math.inf) | (far - tie > bars)).all():
+                break
+            near[:] = True
+        for value, b in zip(values, best, strict=True):
+            below = value - np.maximum(0, gap[b]) - np.log1p(np.exp(-np.abs(gap[b])))
+            yield list(zip(place[b].tolist(), edge[b].tolist(), below.tolist(), strict=True))
 
     def sample_all(self, draws: list[np.random.Generator], texts: list[np.ndarray], k: int) -> list[list[tuple]]:
         """What ``sample`` returns for each of ``texts``, given by its states; each has its own draws."""
         _, _, after, chance = self.lattice.arrays
-        heaps = [[(-d.gumbel(), 0, np.zeros(0, np.int64), 0.0, states)] for d, states in zip(draws, texts, strict=True)]
+        heaps = [[(-d.gumbel(), 0, (np.zeros(0, np.int64),), 0.0, states)] for d, states in zip(draws, texts, strict=True)]
         found, ties = [[] for _ in texts], count(1)
         while True:
             nodes = []
@@ -288,20 +311,24 @@ class Sampler:
             if not nodes:
                 break
             first, *places, drawn, tie = self._walk([draw for _, _, draw, _ in nodes], [node[-1] for *_, node in nodes])
-            word = 0
-            for heap, done, _, (value, _, edges, behind, ahead) in nodes:
-                starts = first[word : word + len(ahead) + 1]
-                own = [x[starts[0] : starts[-1]] for x in places]
-                chosen, word = own[1], word + len(ahead)
-                sums = behind + np.concatenate([[0.0], np.cumsum(chance[chosen])])
-                for p, edge, below in zip(*self._others(-value, sums, k, own, drawn, tie), strict=True):
-                    rest = ahead[np.searchsorted(starts, starts[0] + p, "right") :]
+            words = np.cumsum([0] + [len(node[-1]) for *_, node in nodes])
+            cuts, chosen = first[words], places[1]
+            bounds, gains = list(pairwise(cuts.tolist())), chance[chosen]
+            sums = [node[3] + np.concatenate([[0.0], np.cumsum(gains[a:b])]) for (*_, node), (a, b) in zip(nodes, bounds, strict=True)]
+            others = self._others([-node[0] for *_, node in nodes], sums, k, cuts, places, drawn, tie)
+            for (heap, done, _, node), (a, b), word, own, best in zip(nodes, bounds, words.tolist(), sums, others, strict=False):
+                _, _, edges, _, ahead = node
+                for p, edge, below in best:
+                    rest = ahead[np.searchsorted(first, p, "right") - word :]
                     if after[edge] >= 0:
                         rest = np.concatenate([after[edge : edge + 1], rest])
-                    heapq.heappush(heap, (-below, next(ties), np.concatenate([edges, chosen[:p], [edge]]), sums[p] + chance[edge], rest))
-                done.append((np.concatenate([edges, chosen]), sums[-1]))
+                    heapq.heappush(heap, (-below, next(ties), (*edges, chosen[a:p], np.array([edge])), own[p - a] + chance[edge], rest))
+                done.append(((*edges, chosen[a:b]), own[-1]))
         bars = [-heap[0][0] if heap else -math.inf for heap in heaps]  # the next sample's value
-        return [[(edges, total, _log_inclusion(total - bar)) for edges, total in done] for done, bar in zip(found, bars, strict=True)]
+        return [
+            [(np.concatenate(edges), total, _log_inclusion(total - bar)) for edges, total in done]
+            for done, bar in zip(found, bars, strict=True)
+        ]
 
     def sample(self, draw: np.random.Generator, states: np.ndarray, k: int) -> list[tuple[np.ndarray, float, float]]:
         """Edges, log-probability and log-probability of inclusion of ``k`` distinct segmentations."""
